@@ -181,8 +181,11 @@ def memory_pressure(snap: DataFrame, threshold: float = 90.0) -> DataFrame:
 
 
 def _logins(snap: DataFrame) -> DataFrame:
+    """One row per (report, user name listed in it); a name listed twice in one
+    report counts once for that report."""
     rows = snap.where(F.col("machineIP").isNotNull() & F.col("timestamp").isNotNull())
-    users = rows.select(F.col("machineIP").alias("host"), "timestamp", F.explode("users.logInUsers").alias("user"))
+    names = F.array_distinct(F.col("users.logInUsers"))
+    users = rows.select(F.col("machineIP").alias("host"), "timestamp", F.explode(names).alias("user"))
     return users.where(F.col("user").isNotNull())
 
 

@@ -61,3 +61,35 @@ def user_host_spread(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_users(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct logged-in users per host."""
     return A.approx_distinct_users(T.snapshots(spark, root))
+
+
+# DuckDB statements of some archive queries, used to test them.
+HOST_INVENTORY_SQL = """
+SELECT machineIP AS host, count(*) AS rows, min(timestamp) AS first_seen, max(timestamp) AS last_seen,
+  CAST(min(CASE WHEN cpu.cores IS NOT NULL THEN len(cpu.cores) END) AS INTEGER) AS min_cores,
+  CAST(max(CASE WHEN cpu.cores IS NOT NULL THEN len(cpu.cores) END) AS INTEGER) AS max_cores,
+  min(memory.ram) AS min_ram, max(memory.ram) AS max_ram
+FROM snapshots WHERE machineIP IS NOT NULL GROUP BY machineIP
+"""
+
+MEMORY_PRESSURE_SQL = """
+SELECT machineIP AS host, count(*) AS samples, count(*) FILTER (WHERE memory.usedPercent > 90) AS high,
+  count(*) FILTER (WHERE memory.usedPercent > 90) / count(*) AS share
+FROM snapshots WHERE machineIP IS NOT NULL AND memory.usedPercent IS NOT NULL GROUP BY machineIP
+"""
+
+PER_CORE_IDLE_SQL = """
+SELECT machineIP AS host, CAST(i AS INTEGER) AS core, count(*) AS samples, avg(cpu.cores[i + 1].idleTime) AS avg_idle
+FROM snapshots, range(len(cpu.cores)) r(i)
+WHERE machineIP IS NOT NULL AND cpu.cores IS NOT NULL AND cpu.cores[i + 1].idleTime IS NOT NULL
+GROUP BY ALL
+"""
+
+USER_HOST_SPREAD_SQL = """
+SELECT u AS "user", count(DISTINCT machineIP) AS hosts, count(*) AS reports,
+  min(timestamp) AS first_seen, max(timestamp) AS last_seen
+FROM (
+  SELECT machineIP, timestamp, unnest(list_distinct(users.logInUsers)) AS u
+  FROM snapshots WHERE machineIP IS NOT NULL AND timestamp IS NOT NULL
+) WHERE u IS NOT NULL GROUP BY u
+"""

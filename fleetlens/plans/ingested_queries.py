@@ -14,6 +14,7 @@ from fleetlens.operators import sketches as K
 from fleetlens.operators import timeline as L
 from fleetlens.sources import tables as T
 from fleetlens.sources.listing import ingested_lines
+from fleetlens.plans.log_queries import MESSAGE_ROWS_SQL
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -154,3 +155,30 @@ def approx_distinct_hosts(spark: SparkSession, root: str) -> DataFrame:
     return rows.groupBy("day").agg(
         F.approx_count_distinct("host", K.DISTINCT_RSD).alias("hosts_est"), F.count(F.lit(1)).alias("messages")
     )
+
+
+# DuckDB statement of the ingested lines (first version of each loadable name).
+INGESTED_LINES_SQL = """
+ing AS (
+  SELECT l.file_id, l.line_offset, l.value
+  FROM log_lines l
+  JOIN (
+    SELECT file_id FROM (
+      SELECT file_id, row_number() OVER (PARTITION BY collector, name ORDER BY arrival, file_id) AS rn
+      FROM log_files
+      WHERE NOT is_dir AND strpos(name, '/') = 0
+        AND NOT (starts_with(name, '.') OR starts_with(name, '_') OR ends_with(name, 'data.log') OR ends_with(name, 'log.log'))
+    ) WHERE rn = 1
+  ) f USING (file_id)
+),
+"""
+
+DAILY_HOST_COUNTS_SQL = (
+    "WITH "
+    + INGESTED_LINES_SQL
+    + MESSAGE_ROWS_SQL.format(source="ing")
+    + """
+SELECT DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER) AS day, host, count(*) AS n
+FROM msgs WHERE host IS NOT NULL AND ts BETWEEN 1000000000 AND 10000000000 GROUP BY ALL
+"""
+)
