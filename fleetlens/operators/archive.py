@@ -214,3 +214,34 @@ def approx_distinct_users(snap: DataFrame, rsd: float = 0.01) -> DataFrame:
     return users.where(F.col("user").isNotNull()).groupBy("host").agg(
         F.approx_count_distinct("user", rsd).alias("users_est")
     )
+
+
+def reconcile(snap: DataFrame, logs: DataFrame, start: int, end: int) -> DataFrame:
+    """Compare archive rows and log messages by (host, timestamp) in [start, end).
+
+    ``logs`` carries ``host, timestamp, arrival, file_id, line_offset, idle``.
+    Keys are restricted to timestamps present in the archive.  Each side is
+    reduced to one row per key first (partial aggregation), then the two are
+    full-outer joined on the key.
+    """
+    in_window = (F.col("timestamp") >= start) & (F.col("timestamp") < end)
+    archived = snap.where(F.col("machineIP").isNotNull() & F.col("timestamp").isNotNull() & in_window)
+    finite = F.when(~F.isnan("cpu.idleTime") & (F.abs("cpu.idleTime") < float("inf")), F.col("cpu.idleTime"))
+    arch = archived.groupBy(F.col("machineIP").alias("host"), "timestamp").agg(
+        F.min(F.struct(finite.isNull().alias("_missing"), finite.alias("idle"))).alias("_a")
+    ).select("host", "timestamp", F.col("_a.idle").alias("archive_idle"))
+    ticks = archived.select("timestamp").distinct()
+    logged = logs.where(in_window).join(ticks, "timestamp", "left_semi")
+    first = logged.groupBy("host", "timestamp").agg(
+        F.min(F.struct("arrival", "file_id", "line_offset", "idle")).alias("_f")
+    ).select("host", "timestamp", F.col("_f.idle").alias("log_idle"))
+    both = arch.withColumn("_a", F.lit(True)).join(first.withColumn("_l", F.lit(True)), ["host", "timestamp"], "full_outer")
+    return both.select(
+        "host",
+        "timestamp",
+        F.coalesce("_a", F.lit(False)).alias("in_archive"),
+        F.coalesce("_l", F.lit(False)).alias("in_logs"),
+        "archive_idle",
+        "log_idle",
+        F.coalesce(F.col("archive_idle") == F.col("log_idle"), F.lit(False)).alias("same_idle"),
+    )

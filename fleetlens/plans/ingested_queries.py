@@ -182,3 +182,43 @@ SELECT DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER) AS day, host, coun
 FROM msgs WHERE host IS NOT NULL AND ts BETWEEN 1000000000 AND 10000000000 GROUP BY ALL
 """
 )
+
+
+def host_load_clusters(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Hosts grouped by their daily CPU and memory load profile (k-means)."""
+    from fleetlens.operators import models
+
+    rows = M.with_metric(M.with_metric(_host_ts(spark, root), "cpu.combinedTime", "cpu"), "memory.usedPercent", "mem")
+    return models.load_clusters(models.hourly_profile(rows), k)
+
+
+def idle_forecast(spark: SparkSession, root: str, horizon_hours: int = 6) -> DataFrame:
+    """Next hours of each host's idle share from its time-of-day profile."""
+    from fleetlens.operators import models
+
+    rows = M.with_metric(_host_ts(spark, root), "cpu.idleTime", "x")
+    return models.idle_forecast(rows, horizon_hours)
+
+
+def archive_reconciliation(
+    spark: SparkSession, root: str, start: int = 1756684800, end: int = 1756728000
+) -> DataFrame:
+    """Archive against logs by (host, timestamp) where both cover [start, end).
+
+    Only timestamps that occur in the archive are compared (the archive kept
+    some rounds only); log hosts must be JSON strings.  Idle shares come from
+    the first line by arrival, file_id, line_offset and from one archive row.
+    """
+    from fleetlens.operators.archive import reconcile
+
+    logs = M.with_timestamp(M.messages(_lines(spark, root)), epoch_seconds=True)
+    node = J.node_at(F.col("msg"), J.HOST)
+    logs = logs.where(J.json_type(node) == "string").select(
+        F.try_variant_get(node, "$", "string").alias("host"),
+        "timestamp",
+        "arrival",
+        "file_id",
+        "line_offset",
+        J.number_at(F.col("msg"), J.IDLE).alias("idle"),
+    )
+    return reconcile(T.snapshots(spark, root), logs, start, end)
