@@ -57,6 +57,21 @@ def starts_as_object(value: Column) -> Column:
     return value.rlike("^" + JSON_WS + "\\{")
 
 
+def spread_for_parsing(lines: DataFrame) -> DataFrame:
+    """Spread an under-split batch input over all cores before parsing.
+
+    A large input arrives in many splits and is left alone; a small one that
+    Spark reads in fewer splits than there are cores (for example one Parquet
+    row group) is redistributed, so the parse does not run in one task.
+    """
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def with_messages(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add ``json_ok`` (one standard JSON value) and ``msg`` (the object, else null).
 
@@ -64,6 +79,7 @@ def with_messages(lines: DataFrame, value: str = "value") -> DataFrame:
     not pushed below it, which would repeat the parse for every filter.
     """
     enable_duplicate_keys(lines.sparkSession)
+    lines = spread_for_parsing(lines)
     text = F.col(value)
     probe = F.struct(
         F.try_parse_json(text).alias("_parsed"),
