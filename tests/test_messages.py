@@ -128,3 +128,22 @@ def test_order_messages(spark):
     clustered = M.order_messages(df, cluster=True)
     per_partition = clustered.withColumn("p", F.spark_partition_id()).groupBy("timestamp").agg(F.countDistinct("p").alias("k"))
     assert all(r["k"] == 1 for r in per_partition.collect())
+
+
+def test_tick_labels(spark):
+    ticks = spark.createDataFrame([(1756684800, 3), (1704067201, 2), (1756684800000, 1)], "timestamp bigint, n bigint")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        rows = [(r["tick_label"], r["n"]) for r in S.tick_report(ticks).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert rows == [("Mon Jan 01 00:00:01 UTC 2024", 2), ("Mon Sep 01 00:00:00 UTC 2025", 3), (None, 1)]
+
+
+def test_sample_is_seeded_and_partition_independent(spark):
+    from fleetlens.operators import sketches as K
+
+    df = spark.range(20000).selectExpr("id AS file_id", "id * 7 AS line_offset")
+    a = {tuple(r) for r in K.sample_by_key(df, 0.1, 7).collect()}
+    b = {tuple(r) for r in K.sample_by_key(df.repartition(3), 0.1, 7).collect()}
+    assert a == b and 1700 < len(a) < 2300
