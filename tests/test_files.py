@@ -120,3 +120,21 @@ def test_incremental_ingest_and_streams(spark, workdir):
     batch = S.count_by_host(table)
     expected = sorted((r["host"], r["n"]) for r in batch.collect())
     assert sorted((r["host"], r["n"]) for r in versioned.read_current(spark, sink).collect()) == expected
+
+
+def test_moving_average_matches_plain_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from fleetlens.operators import timeline as L
+
+    # Sparse hours: buckets with one row force rows to be carried over several buckets.
+    stamps = [0, 10, 3600 * 3, 3600 * 3 + 5, 3600 * 9, 3600 * 10, 3600 * 10 + 1, 3600 * 10 + 2, 3600 * 10 + 3, 3600 * 30]
+    data = [("a", t, float(i)) for i, t in enumerate(stamps)] + [("b", t, float(t % 7)) for t in range(0, 20000, 997)]
+    rows = spark.createDataFrame(data, "host string, timestamp bigint, x double")
+    for w in (1, 2, 5):
+        frame = Window.partitionBy("host").orderBy("timestamp").rowsBetween(-(w - 1), 0)
+        plain = rows.select("host", "timestamp", F.avg("x").over(frame).alias("a"), F.count(F.lit(1)).over(frame).alias("n"))
+        want = sorted((r["host"], r["timestamp"], round(r["a"], 9), r["n"]) for r in plain.collect())
+        got = sorted((r["host"], r["timestamp"], round(r["avg_w"], 9), r["window_n"]) for r in L.moving_average(rows, w).collect())
+        assert got == want
