@@ -182,3 +182,17 @@ def in_epoch_seconds(ts: Column) -> Column:
 def utc_day(ts: Column) -> Column:
     """UTC calendar date of epoch seconds, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(ts / F.lit(86400)).cast("int"))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a narrow intermediate once and cut its lineage.
+
+    Operators that read the same parsed rows in several branches (windows
+    chained through summaries, statistics joined back) would otherwise re-read
+    and re-parse the raw lines once per branch.  The rows are written to the
+    session's checkpoint folder (``spark.checkpoint.dir``), which survives the
+    loss of executors.  Streams are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    return df.checkpoint(eager=True)
