@@ -8,8 +8,8 @@ Links are found by the generalised pigeonhole principle: the 64 bits are split
 into parts, correlated bits together, and every part gets its own threshold so
 that the thresholds add up to ``distance - parts + 1``; two fingerprints within
 ``distance`` bits are then within the threshold of at least one part.  Split
-and thresholds are chosen for the fewest estimated candidates; any choice finds
-all links.
+and thresholds are chosen for the least estimated work, rows and candidates; any
+choice finds all links.
 
 Texts without words have fingerprint zero and are linked like any others.
 Repeated texts share one fingerprint, which is compared once.
@@ -35,6 +35,8 @@ DISTANCE = 2
 PLAN_SAMPLE = 2_000
 #: Fingerprints of one bucket that one task compares; larger buckets are dealt out in pairs of blocks.
 BLOCK = 8_192
+#: Comparisons inside a bucket that cost as much as moving one more row to it.
+COMPARISONS_PER_ROW = 1_000
 
 
 def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
@@ -114,7 +116,7 @@ def plan_parts(sample: list[int], total: int, distance: int = DISTANCE) -> list[
                 part = bits[:, group]
                 apart = part.sum(1)[:, None] + part.sum(1)[None, :] - 2 * part @ part.T
                 seen = ((apart <= most).sum() - len(values)) / max(1, len(values) * (len(values) - 1))
-                of_part[most] = total * keys + total**2 / 2 * max(seen, _within(odds[group], most))
+                of_part[most] = COMPARISONS_PER_ROW * total * keys + total**2 / 2 * max(seen, _within(odds[group], most))
         # Dynamic programming over the parts: the cheapest thresholds with each sum.
         sums: dict[int, tuple[float, list[int]]] = {0: (0.0, [])}
         for of_part in cost:
