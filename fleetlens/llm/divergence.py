@@ -140,7 +140,8 @@ def word_distance(shares: dict[str, float]) -> Column:
     usual = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]) if shares else F.lit(None).cast("map<string,double>")
     others = F.col("n_words") - F.aggregate("common", F.lit(0).cast("long"), lambda a, r: a + r["n"])
     share = lambda word: F.coalesce(F.element_at(usual, word), F.lit(0.0))
-    summed = F.aggregate("common", F.lit(0.0), lambda a, r: a + _terms(r["n"] / F.col("n_words"), share(r["word"])))
+    pairs = F.transform("common", lambda r: F.struct((r["n"] / F.col("n_words")).alias("p"), share(r["word"]).alias("q")))
+    summed = F.aggregate(pairs, F.lit(0.0), lambda a, r: a + _terms(r["p"], r["q"]))
     rest = F.when(others > 0, _terms(others / F.col("n_words"), F.lit(1 - sum(shares.values())))).otherwise(0.0)
     return F.sqrt(F.greatest(F.lit(0.0), (1 + summed + rest) / 2))
 
@@ -148,15 +149,17 @@ def word_distance(shares: dict[str, float]) -> Column:
 def judged(docs: DataFrame, label: str = "lang", min_words: int = MIN_WORDS) -> DataFrame:
     """Counts, base_failed, the distances to the nearest language and ``kept`` for every document."""
     measures = saved(measured(docs, keep=("doc_id", label)), "measures")
-    nearest = None
-    for classes, words in references(measures, label):
-        by_class, by_word = class_distance(classes), word_distance(words)
+    distances, each = [], []
+    for k, (classes, words) in enumerate(references(measures, label)):
+        distances += [class_distance(classes).alias(f"__class{k}"), word_distance(words).alias(f"__word{k}")]
+        by_class, by_word = F.col(f"__class{k}"), F.col(f"__word{k}")
         by_words = F.when(F.col("n_words") >= MIN_WORDS_FOR_COMMON, by_word / MAX_WORD_DISTANCE).otherwise(0.0)
         excess = F.greatest(by_class / MAX_CLASS_DISTANCE, by_words)
-        each = F.struct(excess.alias("excess"), by_class.alias("class_distance"), by_word.alias("word_distance"))
-        nearest = each if nearest is None else F.least(nearest, each)
-    if nearest is None:
-        nearest = F.lit(None).cast("struct<excess:double,class_distance:double,word_distance:double>")
+        each.append(F.struct(excess.alias("excess"), by_class.alias("class_distance"), by_word.alias("word_distance")))
+    # A projection of their own, so that each distance is worked out once.
+    measures = measures.select("*", *distances)
+    unknown = F.lit(None).cast("struct<excess:double,class_distance:double,word_distance:double>")
+    nearest = F.array_min(F.array(*each)) if each else unknown
     enough = F.col("n_words") >= min_words
     with_distance = measures.withColumn("nearest", F.when(enough, nearest)).withColumn("base_failed", base_failed())
     usual = F.coalesce(F.col("nearest")["excess"] <= 1, F.lit(True))
