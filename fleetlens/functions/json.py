@@ -2,17 +2,12 @@
 
 A log line is usable only if it holds exactly one standard JSON value with
 nothing but JSON white space (space, tab, CR, LF) around it.  Spark's own
-parser stops after the first value and ignores what follows, so the check for
-trailing text is done with two cheap streaming scans of wrapped copies of the
-line:
-
-* ``[`` + line + ``]`` must be an array of length one; and
-* ``{"k":`` + line + ``}`` must be an object with exactly one key.
-
-Trailing text either breaks both wrappers or closes one of them early; it can
-close at most one of them (it starts with ``]`` or with ``}``), so the pair
-is exact.  The value itself is parsed once into a ``VARIANT``; duplicate keys
-keep their last occurrence, which requires the Spark setting
+parser stops after the first value and ignores what follows, so the line is
+parsed as the first element of an array whose second and last element is a
+marker: trailing text closes the array early, puts something else before the
+marker, or makes the whole text invalid.  Lines that contain the marker
+themselves are not usable.  Each line is parsed once, into a ``VARIANT``;
+duplicate keys keep their last occurrence, which requires the Spark setting
 ``spark.sql.variant.allowDuplicateKeys`` (set by :func:`enable_duplicate_keys`).
 
 All expressions run inside the JVM; no Python runs per row.
@@ -23,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.paths import Path, variant_path
+from fleetlens.functions.paths import Path, addressable
 
 # JSON white space, as the JSON grammar defines it.
 JSON_WS = "[ \\t\\n\\r]*"
@@ -42,14 +37,8 @@ def enable_duplicate_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def single_json_value(value: Column) -> Column:
-    """True when ``value`` holds exactly one JSON value and only white space around it.
-
-    This does not parse the value strictly; combine it with ``try_parse_json``.
-    """
-    as_array = F.concat(F.lit("["), value, F.lit("]"))
-    as_member = F.concat(F.lit('{"k":'), value, F.lit("}"))
-    return (F.json_array_length(as_array) == 1) & (F.size(F.json_object_keys(as_member)) == 1)
+# Stands behind the line's value; see above.
+END_MARKER = "end-of-log-line"
 
 
 def starts_as_object(value: Column) -> Column:
@@ -57,21 +46,6 @@ def starts_as_object(value: Column) -> Column:
     return value.rlike("^" + JSON_WS + "\\{")
 
 
-def spread_for_parsing(lines: DataFrame) -> DataFrame:
-    """Spread an under-split batch input over all cores before parsing.
-
-    A large input arrives in many splits and is left alone; a small one that
-    Spark reads in fewer splits than there are cores (for example one Parquet
-    row group) is redistributed, so the parse does not run in one task.
-    """
-    if lines.isStreaming:
-        return lines
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def with_messages(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add ``json_ok`` (one standard JSON value) and ``msg`` (the object, else null).
 
@@ -79,31 +53,43 @@ def with_messages(lines: DataFrame, value: str = "value") -> DataFrame:
     not pushed below it, which would repeat the parse for every filter.
     """
     enable_duplicate_keys(lines.sparkSession)
-    lines = spread_for_parsing(lines)
     text = F.col(value)
+    wrapped = F.concat(F.lit("["), text, F.lit(f',"{END_MARKER}"]'))
     probe = F.struct(
-        F.try_parse_json(text).alias("_parsed"),
-        F.coalesce(single_json_value(text), F.lit(False)).alias("_single"),
+        F.when(~text.contains(END_MARKER), F.try_parse_json(wrapped)).alias("_parsed"),
         starts_as_object(text).alias("_object"),
     )
+    parsed = lines.select("*", F.inline(F.array(probe)))
+    marked = F.try_variant_get("_parsed", "$[1]", "string") == END_MARKER
     return (
-        lines.select("*", F.inline(F.array(probe)))
-        .withColumn("json_ok", F.col("_single") & F.col("_parsed").isNotNull())
-        .withColumn("msg", F.when(F.col("json_ok") & F.col("_object"), F.col("_parsed")))
-        .drop("_parsed", "_single", "_object")
+        parsed.withColumn("json_ok", F.coalesce(marked, F.lit(False)))
+        .withColumn("msg", F.when(F.col("json_ok") & F.col("_object"), F.try_variant_get("_parsed", "$[0]", "variant")))
+        .drop("_parsed", "_object")
     )
 
 
 def node_at(msg: Column, path: Path) -> Column:
     """The JSON node at ``path`` as a VARIANT: SQL NULL when a step fails,
     a variant null when the node is JSON null."""
-    return F.try_variant_get(msg, variant_path(path), "variant")
+    for known, key in addressable(path):
+        msg = F.try_variant_get(msg, known, "variant")
+        if key is not None:
+            msg = F.element_at(F.try_variant_get(msg, "$", "map<string,variant>"), F.lit(key))
+    return msg
+
+
+def written_text(node: Column) -> Column:
+    """Text of a VARIANT node: string content, number or boolean text, JSON text
+    of an object or array.  A number such as ``1.0`` is kept as a decimal without
+    its fraction, which is put back."""
+    text = F.try_variant_get(node, "$", "string")
+    fraction_lost = text.rlike("^-?[0-9]+$") & F.schema_of_variant(node).startswith("DECIMAL")
+    return F.when(fraction_lost, F.concat(text, F.lit(".0"))).otherwise(text)
 
 
 def text_at(msg: Column, path: Path) -> Column:
-    """Text of the node at ``path``: string content, number or boolean text,
-    JSON text of an object or array; NULL when missing or JSON null."""
-    return F.try_variant_get(msg, variant_path(path), "string")
+    """:func:`written_text` of the node at ``path``; NULL when missing or JSON null."""
+    return written_text(node_at(msg, path))
 
 
 def json_type(node: Column) -> Column:
@@ -130,7 +116,7 @@ def scalar_text_at(msg: Column, path: Path) -> Column:
     JSON null and missing nodes.  Nothing is trimmed."""
     node = node_at(msg, path)
     kind = json_type(node)
-    return F.when(kind.isin("string", "number", "boolean"), F.try_variant_get(node, "$", "string"))
+    return F.when(kind.isin("string", "number", "boolean"), written_text(node))
 
 
 def number_of_text(text: Column) -> Column:
@@ -141,7 +127,7 @@ def number_of_text(text: Column) -> Column:
 
 def number_at(msg: Column, path: Path) -> Column:
     """Finite double at ``path`` from a JSON number or a numeric string."""
-    return number_of_text(text_at(msg, path))
+    return number_of_text(F.try_variant_get(node_at(msg, path), "$", "string"))
 
 
 def whole_of_text(text: Column) -> Column:
@@ -156,7 +142,7 @@ def whole_of_text(text: Column) -> Column:
 
 def whole_at(msg: Column, path: Path) -> Column:
     """Whole-number bigint at ``path`` (number or numeric string)."""
-    return whole_of_text(text_at(msg, path))
+    return whole_of_text(F.try_variant_get(node_at(msg, path), "$", "string"))
 
 
 HOST = (("machineIP", None),)

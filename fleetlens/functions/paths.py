@@ -16,7 +16,7 @@ import re
 Step = tuple[str, "int | None"]
 Path = tuple[Step, ...]
 
-_INDEXED = re.compile(r"^(?P<key>[^\[\]]*)\[(?P<index>[0-9]+)\]$")
+_INDEXED = re.compile(r"^(?P<key>[^\[\]]+)\[(?P<index>[0-9]+)\]$")
 _SURROUNDING_WS = " \t\n\r\f\v"
 
 
@@ -70,6 +70,21 @@ def variant_path(path: Path) -> str:
     return "".join(out)
 
 
+def addressable(path: Path) -> list[tuple[str, "str | None"]]:
+    """The path as variant paths, each followed by a key that no variant path can name
+    (it holds both kinds of quotes), or by None at the end."""
+    parts, run = [], []
+    for key, index in path:
+        if "'" in key and '"' in key:
+            parts.append((variant_path(tuple(run)), key))
+            run = []
+            if index is not None:
+                parts.append((f"$[{index}]", None))
+        else:
+            run.append((key, index))
+    return parts + [(variant_path(tuple(run)), None)] if run or not parts else parts
+
+
 def parent_of(path: Path) -> tuple[Path, "Step | None"]:
     """Split off the last step: (steps before it, last step)."""
     if not path:

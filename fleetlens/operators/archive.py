@@ -171,6 +171,52 @@ def mount_growth(snap: DataFrame) -> DataFrame:
     )
 
 
+def disk_fill_eta(snap: DataFrame) -> DataFrame:
+    """Days from each mount's last report until it is full, at its growth between first and last report.
+
+    ``mb_per_day`` is null with one report time; ``days_left`` is 0 for a full mount and null for one that
+    isn't filling.  Of several elements at one time the fullest counts."""
+    rows = snap.where(F.col("machineIP").isNotNull() & F.col("timestamp").isNotNull())
+    mounts = rows.select(F.col("machineIP").alias("host"), "timestamp", F.explode("fileSystems.fileSystems").alias("m"))
+    ok = mounts.where(F.col("m.dirName").isNotNull() & (F.col("m.totalMB") > 0) & F.col("m.usedMB").isNotNull())
+    element = lambda time: F.struct(time.alias("time"), F.col("m.usedMB").alias("used"), F.col("m.totalMB").alias("total"))
+    ends = ok.groupBy("host", F.col("m.dirName").alias("dir_name")).agg(
+        F.max(element(-F.col("timestamp"))).alias("f"), F.max(element(F.col("timestamp"))).alias("l")
+    )
+    seconds = F.col("l.time") + F.col("f.time")
+    rate = F.when(seconds != 0, (F.col("l.used") - F.col("f.used")) / (seconds / F.lit(86400.0)))
+    rated = ends.withColumn("mb_per_day", rate)
+    left = F.when(F.col("l.used") >= F.col("l.total"), 0.0).when(
+        F.col("mb_per_day") > 0, (F.col("l.total") - F.col("l.used")) / F.col("mb_per_day")
+    )
+    return rated.select(
+        "host",
+        "dir_name",
+        F.col("l.time").alias("last_ts"),
+        F.col("l.used").alias("used_mb"),
+        F.col("l.total").alias("total_mb"),
+        "mb_per_day",
+        left.alias("days_left"),
+    )
+
+
+def hourly_history(snap: DataFrame) -> DataFrame:
+    """Reports, idle share, memory and fullest disk per host and UTC hour; values that aren't finite are left out."""
+    finite = lambda x: F.when(~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))), x)
+    rows = snap.where(F.col("machineIP").isNotNull() & F.col("timestamp").between(10**9, 10**10))
+    disks = F.array_max(F.transform("fileSystems.fileSystems", lambda m: finite(m["usedPercentage"])))
+    hour = F.timestamp_seconds(F.floor(F.col("timestamp") / 3600) * 3600)
+    idle, memory = finite(F.col("cpu.idleTime")), finite(F.col("memory.usedPercent"))
+    return rows.groupBy(F.col("machineIP").alias("host"), hour.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.avg(idle).alias("avg_idle"),
+        F.min(idle).alias("min_idle"),
+        F.avg(memory).alias("avg_used_percent"),
+        F.max(memory).alias("max_used_percent"),
+        F.max(disks).alias("max_disk_fraction"),
+    )
+
+
 def memory_pressure(snap: DataFrame, threshold: float = 90.0) -> DataFrame:
     """Share of each host's reports with memory use (0 to 100) above ``threshold``."""
     rows = snap.where(F.col("machineIP").isNotNull() & F.col("memory.usedPercent").isNotNull())

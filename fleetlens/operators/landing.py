@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import json as J
+from fleetlens.sources import versioned
 from fleetlens.operators.archive import MESSAGE_COLUMNS
 
 # Field names and kinds of the message schema, in schema order.
@@ -72,18 +73,47 @@ def typed_message(msg: Column) -> list[Column]:
     ]
 
 
-def land_messages(lines: DataFrame, keep: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Split lines into (typed messages, quarantine).
+def landed_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """Every line with its ``outcome``: ``message`` with the message schema filled in, or ``not_json`` or
+    ``not_object`` with its text; beside the columns ``keep``, ``file_id`` and ``line_offset``."""
+    keep = list(dict.fromkeys([*keep, "file_id", "line_offset"]))
+    parsed = J.with_messages(lines)
+    usable = F.col("msg").isNotNull()
+    outcome = F.when(usable, "message").when(F.col("json_ok"), "not_object").otherwise("not_json")
+    text = F.when(~usable, F.col("value")).alias("value")
+    return parsed.select(*keep, outcome.alias("outcome"), text, *typed_message(F.col("msg")))
 
-    Typed rows carry ``keep`` columns and the message schema; the quarantine
-    keeps ``file_id``, ``line_offset``, ``value`` and a reason for every line that
-    is not one standard JSON object.
-    """
+
+def land_messages(lines: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Write lines (with ``log_date``) to ``table`` and return its typed messages and its quarantine.
+
+    Both are written in one pass, in folders by outcome and, below, by day, so each line is parsed once.
+    Messages have ``log_date`` and the message schema; the quarantine has ``file_id``, ``line_offset``,
+    ``value`` and ``reason``."""
+    landed_lines(lines, ["log_date"]).write.mode("overwrite").partitionBy("outcome", "log_date").parquet(table)
+    rows = lines.sparkSession.read.parquet(table)
+    good = F.col("outcome") == "message"
+    messages = rows.where(good).select("log_date", *MESSAGE_COLUMNS)
+    return messages, rows.where(~good).select("file_id", "line_offset", "value", F.col("outcome").alias("reason"))
+
+
+def quarantine_lines(lines: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Write raw lines to ``table`` by outcome in one pass and return the usable ones and the quarantine."""
     parsed = J.with_messages(lines)
-    typed = parsed.where(F.col("msg").isNotNull()).select(*keep, *typed_message(F.col("msg")))
-    reason = F.when(~F.col("json_ok"), F.lit("not_json")).otherwise(F.lit("not_object"))
-    quarantine = parsed.where(F.col("msg").isNull()).select("file_id", "line_offset", "value", reason.alias("reason"))
-    return typed, quarantine
+    outcome = F.when(F.col("msg").isNotNull(), "message").when(F.col("json_ok"), "not_object").otherwise("not_json")
+    split = parsed.select("file_id", "line_offset", "value", outcome.alias("outcome"))
+    split.write.mode("overwrite").partitionBy("outcome").parquet(table)
+    rows = lines.sparkSession.read.parquet(table)
+    good = F.col("outcome") == "message"
+    return rows.where(good).drop("outcome"), rows.where(~good).withColumnRenamed("outcome", "reason")
+
+
+def merge_lines(lines: DataFrame, archive: str) -> DataFrame:
+    """Merge the messages of ``lines`` into the versioned table ``archive`` and return its new version."""
+    spark = lines.sparkSession
+    landed = landed_lines(lines, ["arrival"]).where(F.col("outcome") == "message")
+    versioned.write_next(spark, merge_into_archive(versioned.read_current(spark, archive), landed), archive)
+    return versioned.read_current(spark, archive)
 
 
 def merge_into_archive(archive: DataFrame, landed: DataFrame) -> DataFrame:
@@ -99,6 +129,6 @@ def merge_into_archive(archive: DataFrame, landed: DataFrame) -> DataFrame:
     newest = keyed.groupBy("machineIP", "timestamp").agg(
         F.max(F.struct("arrival", "file_id", "line_offset", *[c for c in MESSAGE_COLUMNS if c not in ("machineIP", "timestamp")])).alias("_w")
     )
-    winners = newest.select("timestamp", "machineIP", "_w.cpu", "_w.memory", "_w.fileSystems", "_w.users")
+    winners = J.materialize(newest.select("timestamp", "machineIP", "_w.cpu", "_w.memory", "_w.fileSystems", "_w.users"))
     kept = archive.join(winners.select("machineIP", "timestamp"), ["machineIP", "timestamp"], "left_anti")
     return kept.select(*MESSAGE_COLUMNS).unionByName(winners.select(*MESSAGE_COLUMNS))

@@ -8,16 +8,14 @@ for host counts but not for a CPU histogram.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import json as J
-from fleetlens.functions.paths import Path, parent_of, parse_path, variant_path
-
-# Largest number of lookup paths turned into columns of one projection.
-MAX_PATHS = 4096
+from fleetlens.functions.paths import Path, addressable, parent_of, parse_path, variant_path
 
 _EXTRACTORS = {
     "double": J.number_at,
@@ -105,31 +103,44 @@ def parse_strict(lines: DataFrame, keep: Sequence[str] = ("file_id", "line_offse
     return checked.select(*keep, "timestamp")
 
 
-def _metric_paths(paths: DataFrame, indexed: bool | None) -> list[tuple[int, str, Path]]:
-    """Collect the (bounded) path table on the driver and parse each path.
+def parsed_paths(paths: DataFrame, indexed: bool | None = None) -> list[tuple[int, Path | None]]:
+    """Ids and steps of the configured paths; the steps of a malformed path are None.
 
-    The path table is a small configuration table; its size is checked before
-    it is collected.  Malformed paths are returned with ``None`` steps.
-    """
-    n = paths.count()
-    if n > MAX_PATHS:
-        raise ValueError(f"path table has {n} rows; at most {MAX_PATHS} are supported per query")
+    ``indexed`` picks paths with (True) or without (False) ``[i]`` steps."""
     out = []
-    for row in paths.select("path_id", "path").collect():
-        text = row["path"]
-        if indexed is not None and ("[" in (text or "")) != indexed:
-            continue
-        try:
-            steps = parse_path(text)
-        except ValueError:
-            steps = None
-        out.append((row["path_id"], text, steps))
+    for path_id, text in paths.select("path_id", "path").collect():
+        if indexed is None or ("[" in (text or "")) == indexed:
+            try:
+                out.append((path_id, parse_path(text)))
+            except ValueError:
+                out.append((path_id, None))
     return out
 
 
-def _unpivot(df: DataFrame, keep: Sequence[str], items: list[Column]) -> DataFrame:
-    """One output row per item struct, beside the kept columns."""
-    return df.select(*keep, F.inline(F.array(*items)))
+def at_paths(
+    paths: list[tuple[int, Path]],
+    found: Callable[[Column, Column | None], Column],
+    name: str,
+    kind: str,
+) -> Column:
+    """One struct (path_id, ``name``) per path, as an array column.
+
+    ``found`` makes the value from the node at the path and, if the last step is a plain key, the node
+    before it.  The paths are one literal array that is walked for each message, so the plan doesn't
+    grow with their number; only keys that no variant path can name get an expression of their own."""
+    msg, plain, own = F.col("msg"), [], []
+    for path_id, steps in paths:
+        parent, last = parent_of(steps)
+        if len(addressable(steps)) == 1 and addressable(steps)[0][1] is None:
+            before = variant_path(parent) if last[1] is None else None
+            plain.append({"path_id": path_id, "node": variant_path(steps), "parent": before})
+        else:
+            before = J.node_at(msg, parent) if last[1] is None else None
+            own.append(F.struct(F.lit(path_id).cast("bigint").alias("path_id"), found(J.node_at(msg, steps), before).alias(name)))
+    listed = F.from_json(F.lit(json.dumps(plain)), "array<struct<path_id:bigint,node:string,parent:string>>")
+    get = lambda path: F.try_variant_get(msg, path, "variant")
+    each = F.transform(listed, lambda p: F.struct(p["path_id"].alias("path_id"), found(get(p["node"]), get(p["parent"])).alias(name)))
+    return F.concat(each, F.array(*own).cast(f"array<struct<path_id:bigint,{name}:{kind}>>"))
 
 
 def select_paths(
@@ -143,30 +154,17 @@ def select_paths(
     ``value`` is null when a step fails or the node is JSON null, the content
     of a string, the text of a number or boolean, or the JSON text of an object
     or array.  ``indexed`` picks paths with (True) or without (False) ``[i]``
-    steps; None takes both.  Each message is parsed once and every path is a
-    literal extraction from it.
+    steps; None takes both.  Each message is parsed once.
     """
-    msgs = messages(lines)
-    items = [
-        F.struct(F.lit(pid).cast("bigint").alias("path_id"), J.text_at(F.col("msg"), steps).alias("value"))
-        for pid, _, steps in _metric_paths(paths, indexed)
-        if steps is not None
-    ]
-    if not items:
-        return msgs.select(*keep, F.lit(None).cast("bigint").alias("path_id"), F.lit(None).cast("string").alias("value")).limit(0)
-    return _unpivot(msgs, keep, items)
-
-
-def path_status(msg: Column, steps: Path) -> Column:
+    known = [(path_id, steps) for path_id, steps in parsed_paths(paths, indexed) if steps is not None]
+    values = at_paths(known, lambda node, parent: J.written_text(node), "value", "string")
+    return messages(lines).select(*keep, F.inline(values))
+
+
+def path_status(node: Column, parent: Column | None) -> Column:
     """``ok`` when every step resolves (even to JSON null), ``missing`` when only
     a final plain key is absent from the object reached, ``invalid`` otherwise."""
-    parent, last = parent_of(steps)
-    node = J.node_at(msg, steps)
-    if last is not None and last[1] is None:
-        parent_node = msg if not parent else J.node_at(msg, parent)
-        missing = J.is_object(parent_node)
-    else:
-        missing = F.lit(False)
+    missing = F.lit(False) if parent is None else J.is_object(parent)
     return F.when(node.isNotNull(), F.lit("ok")).when(missing, F.lit("missing")).otherwise(F.lit("invalid"))
 
 
@@ -176,34 +174,22 @@ def check_paths(
     keep: Sequence[str] = ("file_id", "line_offset"),
 ) -> DataFrame:
     """One row per (message, well-formed path) with ``status``: ok, missing or invalid."""
-    msgs = messages(lines)
-    items = [
-        F.struct(F.lit(pid).cast("bigint").alias("path_id"), path_status(F.col("msg"), steps).alias("status"))
-        for pid, _, steps in _metric_paths(paths, None)
-        if steps is not None
-    ]
-    if not items:
-        return msgs.select(*keep, F.lit(None).cast("bigint").alias("path_id"), F.lit(None).cast("string").alias("status")).limit(0)
-    return _unpivot(msgs, keep, items)
+    known = [(path_id, steps) for path_id, steps in parsed_paths(paths) if steps is not None]
+    return messages(lines).select(*keep, F.inline(at_paths(known, path_status, "status", "string")))
 
 
 def path_status_counts(lines: DataFrame, paths: DataFrame) -> DataFrame:
     """Per configured path, how many messages resolve it, miss its last key or do
     not fit it; a malformed path gets one ``malformed`` row counting all messages.
 
-    Counting happens before the per-path rows are formed: each message emits one
-    status per path and the counts are partially aggregated before the shuffle.
+    Each message emits one status per path, and the counts are partially
+    aggregated before the shuffle.
     """
-    spark = lines.sparkSession
-    entries = _metric_paths(paths, None)
-    msgs = messages(lines)
-    items = []
-    for pid, _, steps in entries:
-        status = F.lit("malformed") if steps is None else path_status(F.col("msg"), steps)
-        items.append(F.struct(F.lit(pid).cast("bigint").alias("path_id"), status.alias("status")))
-    if not items:
-        return spark.createDataFrame([], "path_id bigint, path string, status string, n bigint")
-    counts = msgs.select(F.inline(F.array(*items))).groupBy("path_id", "status").agg(F.count(F.lit(1)).alias("n"))
+    parsed = parsed_paths(paths)
+    known = at_paths([(i, steps) for i, steps in parsed if steps is not None], path_status, "status", "string")
+    malformed = F.from_json(F.lit(json.dumps([i for i, steps in parsed if steps is None])), "array<bigint>")
+    bad = F.transform(malformed, lambda i: F.struct(i.alias("path_id"), F.lit("malformed").alias("status")))
+    counts = messages(lines).select(F.inline(F.concat(known, bad))).groupBy("path_id", "status").agg(F.count(F.lit(1)).alias("n"))
     return counts.join(paths.select(F.col("path_id").cast("bigint"), "path"), "path_id").select(
         "path_id", "path", "status", "n"
     )

@@ -43,6 +43,11 @@ def mount_growth(spark: SparkSession, root: str) -> DataFrame:
     return A.mount_growth(T.snapshots(spark, root))
 
 
+def disk_fill_eta(spark: SparkSession, root: str) -> DataFrame:
+    """Days until each mount is full at its growth so far."""
+    return A.disk_fill_eta(T.snapshots(spark, root))
+
+
 def memory_pressure(spark: SparkSession, root: str, threshold: float = 90.0) -> DataFrame:
     """Share of each host's reports with memory use above ``threshold`` percent."""
     return A.memory_pressure(T.snapshots(spark, root), threshold)
@@ -93,3 +98,23 @@ FROM (
   FROM snapshots WHERE machineIP IS NOT NULL AND timestamp IS NOT NULL
 ) WHERE u IS NOT NULL GROUP BY u
 """
+
+# DuckDB statement of disk_fill_eta, used to test it.
+DISK_FILL_ETA_SQL = """
+WITH m AS (
+  SELECT machineIP AS host, timestamp AS ts, unnest(fileSystems.fileSystems) AS d FROM snapshots
+  WHERE machineIP IS NOT NULL AND timestamp IS NOT NULL
+), ok AS (
+  SELECT host, d.dirName AS dir_name, ts, d.usedMB AS used, d.totalMB AS total FROM m
+  WHERE d.dirName IS NOT NULL AND d.totalMB > 0 AND d.usedMB IS NOT NULL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY host, dir_name ORDER BY ts, used DESC, total DESC) AS a,
+    row_number() OVER (PARTITION BY host, dir_name ORDER BY ts DESC, used DESC, total DESC) AS b FROM ok
+), ends AS (
+  SELECT l.host, l.dir_name, l.ts AS last_ts, l.used AS used_mb, l.total AS total_mb,
+    CASE WHEN l.ts > f.ts THEN (l.used - f.used) / ((l.ts - f.ts) / 86400.0) END AS mb_per_day
+  FROM ranked l JOIN ranked f ON l.host = f.host AND l.dir_name = f.dir_name AND l.b = 1 AND f.a = 1
+)
+SELECT *, CASE WHEN used_mb >= total_mb THEN 0.0 WHEN mb_per_day > 0 THEN (total_mb - used_mb) / mb_per_day END AS days_left
+FROM ends
+"""

@@ -1,9 +1,10 @@
-"""The three reporting jobs, from log files to text reports.
+"""The reporting jobs, from log files and the archive to reports.
 
 * :func:`count_messages_job`: messages per host over chosen days of rotated logs.
 * :func:`find_missing_messages_job`: ticks whose message count is not the
   expected one, from a strictly parsed folder, in time order, as one file.
 * :func:`stat_distribution_job`: each host's histogram of one metric.
+* :func:`hourly_history_job`: load figures per host and hour, from the archive.
 
 Each job takes its input and output locations as arguments and replaces
 earlier output.  Each returns the rows it wrote.
@@ -17,9 +18,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.operators import archive as A
 from fleetlens.operators import messages as M
 from fleetlens.operators import stats as S
-from fleetlens.sources import logs
+from fleetlens.sources import logs, versioned
 
 DEFAULT_DAYS = (dt.date(2025, 9, 1), dt.date(2025, 9, 2), dt.date(2025, 9, 3))
 
@@ -59,10 +61,16 @@ def find_missing_messages_job(spark: SparkSession, folder: str, out: str, expect
     return report.select("tick_label", "n")
 
 
-def stat_distribution_job(spark: SparkSession, ingested: str, out: str, path: str = "cpu.idleTime") -> DataFrame:
-    """Each host's three-decimal histogram of the metric at ``path`` over the
-    ingested line table at ``ingested``, written as ``host<TAB>histogram`` lines."""
-    lines = spark.read.parquet(ingested).select("value")
+def stat_distribution_job(lines: DataFrame, out: str, path: str = "cpu.idleTime") -> DataFrame:
+    """Each host's three-decimal histogram of the metric at ``path`` over ``lines`` (``value``), which may come
+    from the ingested table or from raw log folders, written as ``host<TAB>histogram`` lines."""
     report = S.histogram_report(S.metric_histogram(lines, path))
     logs.write_report(report, "host", "histogram", out)
     return report
+
+
+def hourly_history_job(archive: DataFrame, table: str) -> DataFrame:
+    """Load figures per host and hour of the whole ``archive``, stored as the next version of ``table``."""
+    spark = archive.sparkSession
+    versioned.write_next(spark, A.hourly_history(archive), table)
+    return versioned.read_current(spark, table)
