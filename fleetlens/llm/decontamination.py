@@ -18,9 +18,9 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import StringType
 
-from fleetlens.llm.storage import saved
+from fleetlens.llm.storage import for_python, saved
 
 WINDOW = 10
 #: Words of benchmark items held by one automaton; a larger benchmark is matched block by block.
@@ -200,7 +200,7 @@ def with_hits(
 ) -> DataFrame:
     """Add the struct column ``into``: n_words, spans (word ranges, which may overlap between
     blocks of a large benchmark) and items (ids as strings)."""
-    count = 0
+    docs, count = for_python(docs), 0
     for block in blocks_of(benchmark, item, item_text, block_words):
         found = matcher(block, window)(F.col(text))
         if count:
@@ -217,10 +217,15 @@ def with_hits(
     return docs if count else docs.withColumn(into, matcher([], window)(F.col(text)))
 
 
-@F.pandas_udf(LongType())
-def covered_words(spans: pd.Series) -> pd.Series:
+def covered_words(spans: Column) -> Column:
     """Words in the union of the ranges."""
-    return spans.map(lambda each: sum(b - a for a, b in union_of(each)))
+    nothing = F.struct(F.lit(0).alias("end"), F.lit(0).alias("n"))
+
+    def add(so_far: Column, span: Column) -> Column:
+        more = F.greatest(F.lit(0), span["end"] - F.greatest(span["start"], so_far["end"]))
+        return F.struct(F.greatest(so_far["end"], span["end"]).alias("end"), (so_far["n"] + more).alias("n"))
+
+    return F.aggregate(F.array_sort(spans), nothing, add, lambda total: total["n"].cast("long"))
 
 
 def union_of(spans) -> list[tuple[int, int]]:

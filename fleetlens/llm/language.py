@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.storage import for_python
+
 UNKNOWN = "und"
 BUCKETS = 1 << 15
 SIZES = (1, 2, 3)
@@ -141,7 +143,7 @@ def fit(
 ) -> LanguageModel:
     """Fit on ``docs`` with a label and a text.  Document frequencies cover all of them; the weights are
     fitted on about ``per_language`` documents of each language, chosen by a hash of ``key``."""
-    known = docs.where(F.col(label).isNotNull() & F.col(text).isNotNull())
+    known = for_python(docs).where(F.col(label).isNotNull() & F.col(text).isNotNull())
     counts = {r[0]: r[1] for r in known.groupBy(label).count().collect()}
     if not counts:
         return LanguageModel([], np.zeros(BUCKETS), np.zeros((BUCKETS, 0)))
@@ -180,7 +182,7 @@ def predictor(model: LanguageModel):
 def in_known_language(docs: DataFrame, model: LanguageModel, text: str = "text", least: float = 0.5) -> DataFrame:
     """``docs`` whose text is in one of the model's languages with a probability of at least ``least``."""
     columns = docs.columns
-    found = docs.withColumn("__found", predictor(model)(F.col(text)))
+    found = for_python(docs).withColumn("__found", predictor(model)(F.col(text)))
     return found.where((F.col("__found")["lang_pred"] != UNKNOWN) & (F.col("__found")["score"] >= least)).select(columns)
 
 
@@ -197,4 +199,4 @@ def language_report(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per document: doc_id, held_out, lang_pred and score."""
     found = predictor(model)(F.col("text"))
     held = F.coalesce(_held_out(), F.lit(False)).alias("held_out")
-    return docs.select("doc_id", held, found.alias("found")).select("doc_id", "held_out", "found.*")
+    return for_python(docs).select("doc_id", held, found.alias("found")).select("doc_id", "held_out", "found.*")

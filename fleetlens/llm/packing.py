@@ -25,6 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.storage import for_python
+
 #: The pre-tokeniser pattern of the byte-level BPE vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TOKENIZER = "byte_bpe_50k.json"
@@ -199,7 +201,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, limits: Li
             ids = {p.example: ids[p.example] for p in packer.waiting}
         yield rows(packer.add([], last=True))
 
-    return docs.select("doc_id", "text").mapInPandas(pack, PIECES)
+    return for_python(docs).select("doc_id", "text").mapInPandas(pack, PIECES)
 
 
 def pack_examples(

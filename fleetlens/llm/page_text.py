@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.storage import for_python
+
 #: Comments, declarations and tags; an unfinished one at the end of a page counts too.
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S
@@ -148,7 +150,7 @@ def extracted(pages: DataFrame) -> DataFrame:
     a task is compared with its neighbour inside it."""
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     path = F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1)
-    placed = pages.select("page_id", "url", "html", host.alias("host"), path.alias("path"))
+    placed = for_python(pages).select("page_id", "url", "html", host.alias("host"), path.alias("path"))
     order = ["host", "path", "url", "page_id"]
     placed = placed.repartitionByRange(*order).sortWithinPartitions(*order)
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from fleetlens.llm.storage import hash_sample
+from fleetlens.llm.storage import for_python, hash_sample
 
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -142,36 +142,34 @@ def finder(model: RandomnessModel):
     return find.asNondeterministic()
 
 
-@F.pandas_udf(StringType())
-def mask(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    """The texts with every secret replaced by its kind in brackets; overlapping secrets share the first one's."""
-    out = []
-    for text, each in zip(texts, spans):
-        parts, done = [], 0
-        for s in each if each is not None else ():
-            if s["start"] >= done:
-                parts += [text[done : s["start"]], f"[{s['kind']}]"]
-            done = max(done, s["end"])
-        out.append("".join([*parts, text[done:]]) if parts else text)
-    return pd.Series(out, dtype=object)
+def mask(text: str | None, model: RandomnessModel) -> str | None:
+    """The text with every secret replaced by its kind in brackets; overlapping secrets share the first one's."""
+    parts, done = [], 0
+    for start, end, kind in secret_spans(text, model):
+        if start >= done:
+            parts += [text[done:start], f"[{kind}]"]
+        done = max(done, end)
+    return "".join([*parts, text[done:]]) if parts else text
 
 
 def masked(docs: DataFrame, model: RandomnessModel, text: str = "text", length: str | None = "n_chars") -> DataFrame:
     """``docs`` with all secrets masked; the column ``length``, if there is one, follows the new text."""
-    columns = docs.columns
-    found = docs.withColumn("__spans", finder(model)(F.col(text)))
-    hit = F.size("__spans") > 0
-    found = found.withColumn(text, F.when(hit, mask(F.col(text), F.col("__spans"))).otherwise(F.col(text)))
-    if length in columns:
-        new = F.length(text).cast(docs.schema[length].dataType)
-        found = found.withColumn(length, F.when(hit, new).otherwise(F.col(length)))
-    return found.select(columns)
+
+    @F.pandas_udf(StringType())
+    def masking(texts: pd.Series) -> pd.Series:
+        return pd.Series([mask(t, model) for t in texts], dtype=object)
+
+    found = for_python(docs).withColumn("__masked", masking.asNondeterministic()(F.col(text)))
+    if length in docs.columns:
+        new = F.length("__masked").cast(docs.schema[length].dataType)
+        found = found.withColumn(length, F.when(F.col("__masked") != F.col(text), new).otherwise(F.col(length)))
+    return found.withColumn(text, F.col("__masked")).select(docs.columns)
 
 
 def secret_report(docs: DataFrame, model: RandomnessModel) -> DataFrame:
     """One row per document: doc_id, counts of the known formats, base_sha256 (digest of their
     spans as kind:start:end, comma-joined) and spans (all of them, written likewise)."""
-    found = docs.select("doc_id", finder(model)(F.col("text")).alias("found"))
+    found = for_python(docs).select("doc_id", finder(model)(F.col("text")).alias("found"))
 
     def written(spans: Column) -> Column:
         each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))

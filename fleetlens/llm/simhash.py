@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.storage import hash_sample, saved
+from fleetlens.llm.storage import for_python, hash_sample, saved
 
 SEED = 42
 SHINGLE = 3
@@ -234,7 +234,7 @@ def groups_of(marked: DataFrame, id: str = "doc_id", fp: str = "fp", distance: i
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """One row per document: doc_id, fingerprint (16 hex digits) and component_id."""
-    marked = saved(docs.select("doc_id", fingerprints(shingle)(F.col("text")).alias("fp")), "fingerprints")
+    marked = saved(for_python(docs).select("doc_id", fingerprints(shingle)(F.col("text")).alias("fp")), "fingerprints")
     grouped = groups_of(marked, distance=distance)
     return marked.join(grouped, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
@@ -242,7 +242,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DIS
 def deduplicated(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """``docs`` with one document of each group, that with the smallest doc_id.  Repeated rows of it count as
     one; rows without a doc_id go only if an equal text has none either."""
-    marked = saved(docs.select("doc_id", fingerprints(shingle)(F.col("text")).alias("fp")), "fingerprints")
+    marked = saved(for_python(docs).select("doc_id", fingerprints(shingle)(F.col("text")).alias("fp")), "fingerprints")
     grouped = groups_of(marked, distance=distance)
     surplus = marked.join(grouped, "fp").where("doc_id != component_id").select("doc_id").distinct()
     kept = docs.join(surplus, "doc_id", "left_anti").withColumn("__text", F.xxhash64("text"))

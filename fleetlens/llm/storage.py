@@ -33,3 +33,13 @@ def hash_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     if total <= rows:
         return df
     return df.where(F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 30)) < int((1 << 30) * rows / total))
+
+
+#: Texts handed to a Python worker at once.
+ROWS_PER_BATCH = 1_000
+
+
+def for_python(df: DataFrame) -> DataFrame:
+    """``df``, with its session set to hand rows to Python workers in groups small enough for long texts."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
+    return df

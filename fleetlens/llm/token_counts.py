@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.storage import for_python
+
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 PIECES = "piece_bpe_32k.model"
@@ -107,6 +109,6 @@ def token_counts(text: Column, tokenizer_dir: str | None = None) -> Column:
 
 def token_report(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_chars (code points) and n_tokens."""
-    return docs.select(
+    return for_python(docs).select(
         "doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"), token_counts(F.col("text")).alias("n_tokens")
     )

@@ -35,7 +35,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.storage import saved
+from fleetlens.llm.storage import for_python, saved
 
 #: Payloads below this size are always stored.
 MIN_REVISIT_BYTES = 1000
@@ -143,7 +143,7 @@ def write_archive(pages: DataFrame, folder: str, date: str | None = None) -> Dat
         if out is not None:
             out.close()
 
-    keyed = with_originals(pages).select("page_id", "url", "html", "refers_to", reversed_host_key(F.col("url")).alias("key"))
+    keyed = with_originals(for_python(pages)).select("page_id", "url", "html", "refers_to", reversed_host_key(F.col("url")).alias("key"))
     captures = saved(keyed.mapInPandas(write, CAPTURE), "captures")
     order = ["key", "page_id"]
     placed = captures.repartitionByRange(*order).sortWithinPartitions(*order)
