@@ -5,6 +5,9 @@
   expected one, from a strictly parsed folder, in time order, as one file.
 * :func:`stat_distribution_job`: each host's histogram of one metric.
 * :func:`hourly_history_job`: load figures per host and hour, from the archive.
+* :func:`find_missing_hosts_job`: which hosts were missing from which polling round.
+* :func:`metric_shift_job`: how far each host's metric moved from day to day.
+* :func:`source_deletion_audit_job`: which source files hold nothing that was not loaded.
 
 Each job takes its input and output locations as arguments and replaces
 earlier output.  Each returns the rows it wrote.
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import archive as A
 from fleetlens.operators import messages as M
+from fleetlens.operators import rounds as R
 from fleetlens.operators import stats as S
 from fleetlens.sources import logs, versioned
 
@@ -74,3 +78,50 @@ def hourly_history_job(archive: DataFrame, table: str) -> DataFrame:
     spark = archive.sparkSession
     versioned.write_next(spark, A.hourly_history(archive), table)
     return versioned.read_current(spark, table)
+
+
+def find_missing_hosts_job(lines: DataFrame, out: str, expected: int = 7) -> DataFrame:
+    """Hosts missing from polling rounds of ``expected`` hosts, over ingested ``lines`` (``collector``, ``value``),
+    written as ``host<TAB>timestamp<TAB>last_seen`` lines in time order."""
+    reports = M.with_timestamp(M.host_messages(lines), epoch_seconds=True).select("collector", "host", "timestamp")
+    missing = R.missing_hosts(reports, expected).checkpoint(eager=True)
+    logs.write_rows(missing.orderBy("timestamp", "host"), out)
+    return missing
+
+
+def metric_shift_job(
+    spark: SparkSession,
+    folders: Sequence[str],
+    out: str,
+    path: str = "cpu.idleTime",
+    days: Iterable[dt.date] = DEFAULT_DAYS,
+) -> DataFrame:
+    """How far each host's distribution of the metric at ``path`` moved between neighbouring chosen ``days``,
+    written as tab-separated lines.  A missing day file fails the job; unusable lines are skipped."""
+    days = sorted(set(days))
+    rows = M.with_metric(M.host_messages(logs.read_log_days(spark, folders, days)), path)
+    histogram = rows.groupBy("host", "log_date", M.bucket_of(F.col("x")).alias("bucket")).agg(F.count("*").alias("n"))
+    shifts = S.distribution_shift(histogram, days).checkpoint(eager=True)
+    logs.write_rows(shifts, out)
+    return shifts
+
+
+def source_deletion_audit_job(spark: SparkSession, folders: Sequence[str], ingested: DataFrame) -> DataFrame:
+    """For each source file its lines, how many of them the ``ingested`` table lacks, and whether it may be deleted.
+
+    Texts are compared exactly, each as often as it occurs, within one collector.  Only digests and
+    their counts are shuffled.  Live files must stay.  No source file is touched."""
+    text = F.sha2("value", 256).alias("text")
+    source = logs.read_logs(spark, folders).select(
+        F.split_part("source_file", F.lit("/"), F.lit(1)).alias("collector"),
+        F.split_part("source_file", F.lit("/"), F.lit(2)).alias("file_name"),
+        text,
+    )
+    there = source.groupBy("collector", "file_name", "text").agg(F.count("*").alias("n"))
+    loaded = ingested.select("collector", text).groupBy("collector", "text").agg(F.count("*").alias("loaded"))
+    lacking = F.greatest(F.lit(0), F.col("n") - F.coalesce("loaded", F.lit(0)))
+    files = there.join(loaded, ["collector", "text"], "left").groupBy("collector", "file_name")
+    live = F.col("file_name").endswith("data.log") | F.col("file_name").endswith("log.log")
+    return files.agg(F.sum("n").alias("lines"), F.sum(lacking).alias("unloaded")).withColumn(
+        "deletable", (F.col("unloaded") == 0) & ~live
+    )
