@@ -165,7 +165,8 @@ def fit(
             )
 
     sample = chosen.select(F.col(text), F.col(label)).mapInPandas(features, "label string, buckets binary, counts binary")
-    gathered = sample.collect()
+    # In an order of their own, so that the model doesn't depend on how the rows were dealt out.
+    gathered = sorted(sample.collect())
     rows = [(np.frombuffer(r[1], "<u2").astype(int), np.frombuffer(r[2], "<u4").astype(float)) for r in gathered]
     return train(rows, [r[0] for r in gathered], np.log((1 + seen[-1]) / (1 + seen[:-1])) + 1)
 
