@@ -111,9 +111,11 @@ def train(
     model.weights = solved(slice(None))
     if len(held):
         scores = np.array([values[i] @ model.weights[rows[i][0]] for i in held])
+        # As if each language had been seen once more: rows that are all told apart don't make scores certain.
+        targets = (np.eye(len(languages))[wanted[held]] * len(held) + 1) / (len(held) + len(languages))
 
         def loss(temperature: float) -> float:
-            return -np.log(_softmax(scores / temperature)[np.arange(len(held)), wanted[held]] + 1e-12).mean()
+            return -(targets * np.log(_softmax(scores / temperature) + 1e-12)).sum(1).mean()
 
         model.temperature = min(np.geomspace(0.05, 5, 60), key=loss)
     return model
