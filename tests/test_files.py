@@ -9,6 +9,7 @@ import time
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.operators import stats as S
 from fleetlens.plans import jobs
@@ -119,7 +120,61 @@ def test_incremental_ingest_and_streams(spark, workdir):
         assert os.path.exists(os.path.join(col, name)), name
     batch = S.count_by_host(table)
     expected = sorted((r["host"], r["n"]) for r in batch.collect())
-    assert sorted((r["host"], r["n"]) for r in versioned.read_current(spark, sink).collect()) == expected
+    assert sorted((r["host"], r["n"]) for r in versioned.read_parts(spark, sink).collect()) == expected
+
+
+STREAMS = {
+    "ticks": (ST.tick_counts_stream, ["timestamp"], lambda: ST.by_day(F.col("timestamp"))),
+    "histogram": (ST.metric_histogram_stream, ["host", "bucket"], None),
+    "state": (ST.host_state_stream, ["host"], None),
+    "windows": (ST.windowed_counts_stream, ["window_start", "host"], lambda: ST.by_day(F.unix_timestamp("window_start"))),
+    "bad": (ST.bad_line_counts_stream, ["collector", "file_name"], None),
+}
+
+
+def test_streams_across_stops(spark, workdir):
+    """Two arrivals with a stop between them; the second is partly late, and two lines of one file tie."""
+    day = 1_700_006_400
+    arrivals = [
+        {"data.log.2023-11-15": [msg(day, "a", 0.1), msg(day + 60, "b", 0.2), "junk", msg(day + 9000, "a", 0.3)]},
+        {
+            "data.log.2023-11-16": [msg(day + 9000, "a", 0.4), msg(day + 9000, "a", 0.3), msg(day + 90000, "c", 0.5)],
+            "data.log.2023-11-17": [msg(day + 60, "b", 0.2), msg(day + 5400, "b", 0.7)],
+        },
+    ]
+    dest = os.path.join(workdir, "lines")
+    for files in arrivals:
+        for name, lines in files.items():
+            write(os.path.join(workdir, "src", "col-a", name), lines)
+        ingest.ingest_logs(spark, os.path.join(workdir, "src", "*"), dest, os.path.join(workdir, "ck"))
+        for name, (build, keys, part) in STREAMS.items():
+            sink = os.path.join(workdir, name)
+            ST.run_upsert_stream(spark, build(ST.line_stream(spark, dest)), keys, f"{sink}-ck", sink, part and part())
+    got = {name: sorted(map(tuple, versioned.read_parts(spark, os.path.join(workdir, name)).collect())) for name in STREAMS}
+    assert got["ticks"] == [(day, 1), (day + 60, 2), (day + 5400, 1), (day + 9000, 3), (day + 90000, 1)]
+    assert got["histogram"] == [
+        ("a", 0.1, 1), ("a", 0.3, 2), ("a", 0.4, 1), ("b", 0.2, 2), ("b", 0.7, 1), ("c", 0.5, 1)]
+    assert got["state"] == [("a", day + 9000, 0.3, None), ("b", day + 5400, 0.7, None), ("c", day + 90000, 0.5, None)]
+    # The first arrival's last message moved the watermark to 5400 seconds past the day's start, which closed the first hour.
+    hours = [(int((w - dt.datetime(2023, 11, 15)).total_seconds() // 3600), host, n) for w, host, n in got["windows"]]
+    assert hours == [(0, "a", 1), (0, "b", 1), (1, "b", 1), (2, "a", 3), (25, "c", 1)]
+    assert got["bad"] == [
+        ("col-a", "data.log.2023-11-15", 4, 1), ("col-a", "data.log.2023-11-16", 3, 0), ("col-a", "data.log.2023-11-17", 2, 0)]
+    alerts = ST.refresh_alerts(spark, os.path.join(workdir, "bad"), os.path.join(workdir, "alerts"))
+    assert [tuple(r) for r in alerts.collect()] == [("col-a", "data.log.2023-11-15", 4, 1, 0.25)]
+
+
+def test_batches_rewrite_only_parts_that_they_change(spark, workdir):
+    sink = os.path.join(workdir, "sink")
+    merge = ST._merge_batch(spark, sink, ["k"], F.pmod("k", F.lit(4)).cast("int"))
+    rows = lambda *pairs: spark.createDataFrame(list(pairs), "k bigint, n bigint")
+    merge(rows((0, 1), (1, 1), (4, 1)), 0)
+    merge(rows((4, 2), (3, 1)), 1)
+    merge(rows((4, 2), (3, 1)), 1)
+    assert {name for name in os.listdir(f"{sink}/v=2") if name.startswith("part=")} == {"part=0", "part=3"}
+    assert sorted(map(tuple, versioned.read_parts(spark, sink).collect())) == [(0, 1), (1, 1), (3, 1), (4, 2)]
+    os.rename(f"{sink}/v=2/_SUCCESS", f"{sink}/v=2/_unfinished")
+    assert sorted(map(tuple, versioned.read_parts(spark, sink).collect())) == [(0, 1), (1, 1), (4, 1)]
 
 
 def test_moving_average_matches_plain_window(spark):
