@@ -182,8 +182,10 @@ def predictor(model: LanguageModel):
     return predict.asNondeterministic()
 
 
-def in_known_language(docs: DataFrame, model: LanguageModel, text: str = "text", least: float = 0.5) -> DataFrame:
-    """``docs`` whose text is in one of the model's languages with a probability of at least ``least``."""
+def in_known_language(docs: DataFrame, model: LanguageModel, text: str = "text", least: float = 0.3) -> DataFrame:
+    """``docs`` whose text is in one of the model's languages with a probability of at least ``least``.
+
+    Texts of a word or two in a known language score little more than chance, and stay."""
     columns = docs.columns
     found = for_python(docs).withColumn("__found", predictor(model)(F.col(text)))
     return found.where((F.col("__found")["lang_pred"] != UNKNOWN) & (F.col("__found")["score"] >= least)).select(columns)

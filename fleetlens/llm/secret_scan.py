@@ -11,7 +11,9 @@ Null and empty texts hold no secrets.  Positions are code points, end exclusive.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -90,9 +92,12 @@ def secret_spans(text: str | None, model: RandomnessModel) -> list[tuple[int, in
     if not text:
         return []
     found = known_spans(text)
-    taken = sorted(found)
+    starts = sorted(start for start, _, _ in found)
+    #: How far the known spans up to each start reach.
+    reach = list(accumulate((end for _, end, _ in sorted(found)), max))
     for m in KEY_LIKE.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, b, _ in taken) and model.is_random(m[0]):
+        before = bisect_left(starts, m.end())
+        if not (before and reach[before - 1] > m.start()) and model.is_random(m[0]):
             found.append((m.start(), m.end(), "random"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
