@@ -18,7 +18,6 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from fleetlens.llm.storage import for_python, saved
 
@@ -228,9 +227,9 @@ def covered_words(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), nothing, add, lambda total: total["n"].cast("long"))
 
 
-def union_of(spans) -> list[tuple[int, int]]:
+def union_of(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     merged: list[tuple[int, int]] = []
-    for a, b in sorted((s["start"], s["end"]) for s in (spans if spans is not None else ())):
+    for a, b in sorted(spans):
         if merged and a <= merged[-1][1]:
             merged[-1] = (merged[-1][0], max(b, merged[-1][1]))
         else:
@@ -238,12 +237,12 @@ def union_of(spans) -> list[tuple[int, int]]:
     return merged
 
 
-def _without(text: str, spans) -> str:
-    """The text without the words in the ranges and what stands between those words."""
+def _without(text: str, spans: list[tuple[int, int]]) -> str:
+    """The text without the words in the ranges, which are disjoint and in order, and what stands between those words."""
     data = text.encode("utf-8", "replace")
     flat = data.translate(_LETTERS)
     kept, at, word, done = [], 0, 0, 0
-    for a, b in union_of(spans):
+    for a, b in spans:
         while word < a:
             at = _next_word(flat, at)[1]
             word += 1
@@ -264,25 +263,49 @@ def _next_word(flat: bytes, at: int) -> tuple[int, int]:
     return at, len(flat) if end < 0 else end
 
 
-@F.pandas_udf(StringType())
-def remove_spans(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    """The texts without the hit words; a text without hits comes back as it was."""
-    return pd.Series([t if s is None or not len(s) else _without(t, s) for t, s in zip(texts, spans)], dtype=object)
+def cutter(items: list[tuple[str | None, list[bytes]]], window: int = WINDOW):
+    """A column function: text and word ranges known to be hit -> words, hit words, and the text without
+    all hit words (null if there are none)."""
+    automaton = ItemAutomaton(items, window)
+
+    @F.pandas_udf("n_words long, n_hit long, text string")
+    def cut(texts: pd.Series, known: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, more in zip(texts, known):
+            words = words_of(text)
+            spans = union_of([*automaton.hits(words)[0], *((s["start"], s["end"]) for s in more)])
+            rows.append((len(words), sum(b - a for a, b in spans), _without(text, spans) if spans else None))
+        return pd.DataFrame(rows, columns=["n_words", "n_hit", "text"])
+
+    return cut.asNondeterministic()
 
 
 def decontaminated(
-    docs: DataFrame, benchmark: DataFrame, text: str = "text", max_coverage: float = 0.5, length: str | None = "n_chars"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text: str = "text",
+    max_coverage: float = 0.5,
+    length: str | None = "n_chars",
+    item: str = "item_id",
+    item_text: str = "text",
+    block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
     """``docs`` without benchmark passages: hit words are cut out of the text, and a document
     goes if they make up more than ``max_coverage`` of its words.  The column ``length``, if there
     is one, follows the new text."""
     columns = docs.columns
-    marked = with_hits(docs, benchmark, "__hits", text).withColumn("__n", covered_words(F.col("__hits")["spans"]))
-    kept = marked.where(F.col("__n") <= max_coverage * F.col("__hits")["n_words"])
-    cut = F.when(F.col("__n") > 0, remove_spans(F.col(text), F.col("__hits")["spans"])).otherwise(F.col(text))
-    kept = kept.withColumn(text, cut)
+    blocks = blocks_of(benchmark, item, item_text, block_words)
+    docs, block = for_python(docs), next(blocks, [])
+    known = F.array().cast("array<struct<start:int,end:int>>")
+    for following in blocks:
+        found = matcher(block)(F.col(text))
+        docs = saved(docs.withColumn("__found", found).withColumn("__known", F.concat(known, F.col("__found")["spans"])), "hits")
+        known, block = F.col("__known"), following
+    marked = docs.withColumn("__cut", cutter(block)(F.col(text), known))
+    new, hit = F.col("__cut"), F.col("__cut")["n_hit"] > 0
+    kept = marked.where(new["n_hit"] <= max_coverage * new["n_words"]).withColumn(text, F.when(hit, new["text"]).otherwise(F.col(text)))
     if length in columns:
-        changed = F.when(F.col("__n") > 0, F.length(text).cast(docs.schema[length].dataType))
+        changed = F.when(hit, F.length(text).cast(docs.schema[length].dataType))
         kept = kept.withColumn(length, changed.otherwise(F.col(length)))
     return kept.select(columns)
 

@@ -67,6 +67,10 @@ def test_blocks_of_a_large_benchmark_give_the_same_hits(spark, odd_rows):
     parts = dc.with_hits(odd_rows.select("text"), benchmark, "h", block_words=1).collect()
     flat = lambda rows: sorted((str(r.text), dc.union_of(r.h.spans), sorted(r.h["items"])) for r in rows)
     assert flat(whole) == flat(parts)
+    cut = [
+        sorted(map(str, dc.decontaminated(odd_rows, benchmark, max_coverage=1.0, block_words=words).collect())) for words in (1, 1000)
+    ]
+    assert cut[0] == cut[1] != sorted(map(str, odd_rows.collect()))
 
 
 def test_passages_are_cut_out_and_copies_of_the_benchmark_dropped(spark):
