@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import lines_df
+from line_tables import lines_df
 from fleetlens.operators import messages as M
 from fleetlens.operators import quality as Q
 from fleetlens.operators import stats as S

@@ -1,6 +1,6 @@
 """Path lookups on a small nested document (made up for the tests)."""
 
-from conftest import lines_df
+from line_tables import lines_df
 from fleetlens.operators import messages as M
 
 DOC = '{"level2":"level2","arr":[{"level4":"inner most"},{"level42":"inner most 2"}],"n":null,"x":1.5}'
