@@ -4,8 +4,8 @@ with what is usual in each language.
 Every document gets two histograms: of its characters by class, and of its words
 over a list of common words (all others share one bin).  The references are the
 same histograms summed over all documents of a language.  A document passes if
-its Jensen-Shannon distance to one language is small in both.  Short documents
-say too little for that and are only held to the base rules.
+its Jensen-Shannon distance to one language is small in both.  The fewer words a
+document has, the more their shares vary, so short ones may lie further off.
 
 Words are separated by ASCII white space.  Null and empty texts have no words
 and fail the base rules.  Without any labelled document there is no reference,
@@ -37,8 +37,8 @@ MAX_REPEATED_PERCENT = 50
 #: Largest distances (0 to 1) at which a document still passes.
 MAX_CLASS_DISTANCE = 0.3
 MAX_WORD_DISTANCE = 0.28
-#: Shorter documents are not judged by their common words, whose shares still vary too much.
-MIN_WORDS_FOR_COMMON = 250
+#: In documents with fewer words the limit for common words grows with the fourth root of what they lack.
+WORDS_FOR_STEADY_SHARES = 100
 
 
 def _length_without(text: Column, pattern: str) -> Column:
@@ -146,6 +146,11 @@ def word_distance(shares: dict[str, float]) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), (1 + summed + rest) / 2))
 
 
+def max_word_distance() -> Column:
+    lack = F.greatest(F.lit(1.0), WORDS_FOR_STEADY_SHARES / F.col("n_words"))
+    return MAX_WORD_DISTANCE * F.pow(lack, F.lit(0.25))
+
+
 def judged(docs: DataFrame, label: str = "lang", min_words: int = MIN_WORDS) -> DataFrame:
     """Counts, base_failed, the distances to the nearest language and ``kept`` for every document."""
     measures = saved(measured(docs, keep=("doc_id", label)), "measures")
@@ -153,8 +158,7 @@ def judged(docs: DataFrame, label: str = "lang", min_words: int = MIN_WORDS) ->
     for k, (classes, words) in enumerate(references(measures, label)):
         distances += [class_distance(classes).alias(f"__class{k}"), word_distance(words).alias(f"__word{k}")]
         by_class, by_word = F.col(f"__class{k}"), F.col(f"__word{k}")
-        by_words = F.when(F.col("n_words") >= MIN_WORDS_FOR_COMMON, by_word / MAX_WORD_DISTANCE).otherwise(0.0)
-        excess = F.greatest(by_class / MAX_CLASS_DISTANCE, by_words)
+        excess = F.greatest(by_class / MAX_CLASS_DISTANCE, by_word / max_word_distance())
         each.append(F.struct(excess.alias("excess"), by_class.alias("class_distance"), by_word.alias("word_distance")))
     # A projection of their own, so that each distance is worked out once.
     measures = measures.select("*", *distances)

@@ -42,6 +42,20 @@ def test_clean_documents_stay_and_unusual_ones_go(spark, documents):
     assert sum(r.kept for r in held) >= 0.99 * len(held)
 
 
+def test_short_texts_are_judged_by_their_common_words(spark, documents):
+    clean = documents.where("text not rlike '[%$#*]{3}|!! | [|] '").select("doc_id", "text", "lang")
+    words = [w for r in clean.where("lang = 'en'").take(20) for w in r.text.split() if w.lower() not in divergence.COMMON_WORDS]
+    # Made-up junk: ordinary characters, but every other word is a bar.
+    junk = [" | ".join(words[n : n + n // 2]) + " |" for n in (60, 80, 100, 150, 200, 248)]
+    made = spark.createDataFrame([(10**6 + i, t, "en") for i, t in enumerate(junk)], "doc_id long, text string, lang string")
+    rows = {r.doc_id: r for r in divergence.judged(clean.union(made)).collect()}
+    found = [rows[10**6 + i] for i in range(len(junk))]
+    assert all(50 <= r.n_words < 250 and not r.base_failed for r in found)
+    assert not any(r.kept for r in found)
+    short = [r for i, r in rows.items() if i < 10**6 and not r.base_failed and r.n_words < 250]
+    assert sum(r.kept for r in short) >= 0.98 * len(short)
+
+
 def test_distances_follow_the_formula(spark):
     usual = {"the": 0.5, "of": 0.1}
     row = spark.createDataFrame([(10, [("the", 2), ("a", 3)])], "n_words long, common array<struct<word:string,n:long>>")
