@@ -4,8 +4,9 @@ Pages are sorted by host and URL path.  Every page is compared with the page
 before or after it on the same host, whichever shares more of its path: their
 text lines are aligned by longest common subsequence, and shared lines go, since
 templates repeat and articles don't.  What the markup names as boilerplate goes
-too.  A page that marks its article keeps all lines of it, also shared ones, for
-two articles may quote the same passage, and loses all lines outside it.
+too.  Lines inside an article element stay even if they are shared, for two
+articles may quote the same passage.  An article element says nothing about the
+lines outside it: it may be no more than a card for another story.
 
 A line is a block of text with white space collapsed.  Null or empty pages have
 no text.  Pages without a URL, and pages alone on their host, are judged by their
@@ -136,11 +137,7 @@ def shared_lines(mine: list[str], other: list[str]) -> set[int]:
 def main_text(page: list[Line], neighbour: list[Line] | None) -> str:
     """The lines of a page that are its own, joined by line feeds."""
     shared = shared_lines([x.text for x in page], [x.text for x in neighbour]) if neighbour else set()
-    if any(x.in_article for x in page):
-        kept = [x for x in page if x.in_article and not x.boilerplate]
-    else:
-        kept = [x for i, x in enumerate(page) if i not in shared and not x.boilerplate]
-    return "\n".join(x.text for x in kept)
+    return "\n".join(x.text for i, x in enumerate(page) if not x.boilerplate and (x.in_article or i not in shared))
 
 
 def extracted(pages: DataFrame) -> DataFrame:

@@ -23,6 +23,13 @@ def test_article_without_boilerplate():
     assert text == "The été & more\nFirst line.\nSecond line with a link.\nLicense"
 
 
+def test_text_outside_article_elements_stays_unless_shared():
+    page = lambda text, more: pt.lines_of(f"<div>Our shop</div><div>{text}</div>{more}<div>Call us</div>")
+    comments = '<section class="comments"><article>Nice!</article></section>'
+    assert pt.main_text(page("one", comments), page("two", comments)) == "one"
+    assert pt.main_text(page("one", "<article>Card</article>"), page("two", "")) == "one\nCard"
+
+
 def test_unfinished_markup_ends_with_the_page():
     assert pt.main_text(pt.lines_of("<article><p>a &amp b</p><p>c</p><foot"), None) == "a & b\nc"
     assert pt.main_text(pt.lines_of("<article><p>one<!-- two"), None) == "one"
