@@ -3,7 +3,8 @@ comparing two character Markov models.
 
 One model describes random strings, the other ordinary identifiers.  Both are
 trained from labelled strings.  A long run of key characters is a secret if its
-log-likelihood ratio per character favours the random model by a margin.
+log-likelihood ratio per character favours the random model by a margin.  If the
+whole run doesn't, a long part between separators may, such as a key in a path.
 
 Null and empty texts hold no secrets.  Positions are code points, end exclusive.
 """
@@ -11,9 +12,7 @@ Null and empty texts hold no secrets.  Positions are code points, end exclusive.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -33,7 +32,10 @@ ASSIGN = re.compile(
 ASSIGN_HINTS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-KEY_LIKE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+MIN_KEY = 20
+KEY_LIKE = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_KEY},}}")
+#: What stands between separators in a run.
+PART = re.compile(rf"[A-Za-z0-9+]{{{MIN_KEY},}}")
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
@@ -74,6 +76,12 @@ class RandomnessModel:
     def is_random(self, text: str) -> bool:
         return self.ratio(text) > self.margin
 
+    def random_parts(self, run: str) -> list[tuple[int, int]]:
+        """The whole run if it is random, or else those of its long parts between separators that are."""
+        if self.is_random(run):
+            return [(0, len(run))]
+        return [m.span() for m in PART.finditer(run) if len(m[0]) < len(run) and self.is_random(m[0])]
+
 
 def known_spans(text: str) -> list[tuple[int, int, str]]:
     """Spans of the known formats, leftmost and disjoint within each kind."""
@@ -92,13 +100,13 @@ def secret_spans(text: str | None, model: RandomnessModel) -> list[tuple[int, in
     if not text:
         return []
     found = known_spans(text)
-    starts = sorted(start for start, _, _ in found)
-    #: How far the known spans up to each start reach.
-    reach = list(accumulate((end for _, end, _ in sorted(found)), max))
-    for m in KEY_LIKE.finditer(text):
-        before = bisect_left(starts, m.end())
-        if not (before and reach[before - 1] > m.start()) and model.is_random(m[0]):
-            found.append((m.start(), m.end(), "random"))
+    at, free = 0, []
+    for start, end, _ in sorted(found):
+        free.append((at, start))
+        at = max(at, end)
+    for start, end in [*free, (at, len(text))]:
+        for m in KEY_LIKE.finditer(text, start, max(start, end)):
+            found += [(m.start() + a, m.start() + b, "random") for a, b in model.random_parts(m[0])]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
