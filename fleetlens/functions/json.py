@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.paths import Path, addressable
+from fleetlens.functions.paths import Path, addressable, has_variant_path, variant_path
 
 # JSON white space, as the JSON grammar defines it.
 JSON_WS = "[ \\t\\n\\r]*"
@@ -49,8 +49,9 @@ def starts_as_object(value: Column) -> Column:
 def with_messages(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add ``json_ok`` (one standard JSON value) and ``msg`` (the object, else null).
 
-    The parse sits behind a generator so that filters on fields of ``msg`` are
-    not pushed below it, which would repeat the parse for every filter.
+    Spark copies an expression into every filter that it moves below a projection, but never past a
+    generator.  So the parse and the message taken out of it each sit behind a generator of one row:
+    however many fields a query filters on, a line is parsed once and its message taken out once.
     """
     enable_duplicate_keys(lines.sparkSession)
     text = F.col(value)
@@ -59,13 +60,13 @@ def with_messages(lines: DataFrame, value: str = "value") -> DataFrame:
         F.when(~text.contains(END_MARKER), F.try_parse_json(wrapped)).alias("_parsed"),
         starts_as_object(text).alias("_object"),
     )
-    parsed = lines.select("*", F.inline(F.array(probe)))
-    marked = F.try_variant_get("_parsed", "$[1]", "string") == END_MARKER
-    return (
-        parsed.withColumn("json_ok", F.coalesce(marked, F.lit(False)))
-        .withColumn("msg", F.when(F.col("json_ok") & F.col("_object"), F.try_variant_get("_parsed", "$[0]", "variant")))
-        .drop("_parsed", "_object")
+    whole = F.coalesce(F.try_variant_get("_parsed", "$[1]", "string") == END_MARKER, F.lit(False))
+    found = F.struct(
+        whole.alias("json_ok"),
+        F.when(whole & F.col("_object"), F.try_variant_get("_parsed", "$[0]", "variant")).alias("msg"),
     )
+    parsed = lines.select("*", F.inline(F.array(probe)))
+    return parsed.select(*lines.columns, F.inline(F.array(found)))
 
 
 def node_at(msg: Column, path: Path) -> Column:
@@ -106,17 +107,32 @@ def json_type(node: Column) -> Column:
     )
 
 
+def read_at(msg: Column, path: Path, kind: str) -> Column:
+    """The node at ``path`` as the Spark type ``kind``; NULL when a step fails or the type doesn't fit."""
+    if not has_variant_path(path):
+        msg, path = node_at(msg, path), ()
+    return F.try_variant_get(msg, variant_path(path), kind)
+
+
+#: Fits objects only, and reads none of their fields.
+ANY_OBJECT = "struct<__probe:variant>"
+
+
+def object_at(msg: Column, path: Path) -> Column:
+    """True when the node at ``path`` is a JSON object."""
+    return read_at(msg, path, ANY_OBJECT).isNotNull()
+
+
 def is_object(node: Column) -> Column:
-    """True when a VARIANT node is a JSON object (probes one field, no full walk)."""
-    return F.try_variant_get(node, "$", "struct<__probe:variant>").isNotNull()
+    """True when a VARIANT node is a JSON object."""
+    return object_at(node, ())
 
 
 def scalar_text_at(msg: Column, path: Path) -> Column:
     """Text of a string, number or boolean at ``path``; NULL for objects, arrays,
     JSON null and missing nodes.  Nothing is trimmed."""
     node = node_at(msg, path)
-    kind = json_type(node)
-    return F.when(kind.isin("string", "number", "boolean"), written_text(node))
+    return F.when(~F.schema_of_variant(node).rlike("^(OBJECT|ARRAY)"), written_text(node))
 
 
 def number_of_text(text: Column) -> Column:
@@ -127,7 +143,7 @@ def number_of_text(text: Column) -> Column:
 
 def number_at(msg: Column, path: Path) -> Column:
     """Finite double at ``path`` from a JSON number or a numeric string."""
-    return number_of_text(F.try_variant_get(node_at(msg, path), "$", "string"))
+    return number_of_text(read_at(msg, path, "string"))
 
 
 def whole_of_text(text: Column) -> Column:
@@ -142,7 +158,7 @@ def whole_of_text(text: Column) -> Column:
 
 def whole_at(msg: Column, path: Path) -> Column:
     """Whole-number bigint at ``path`` (number or numeric string)."""
-    return whole_of_text(F.try_variant_get(node_at(msg, path), "$", "string"))
+    return whole_of_text(read_at(msg, path, "string"))
 
 
 HOST = (("machineIP", None),)

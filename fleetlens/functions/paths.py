@@ -85,6 +85,11 @@ def addressable(path: Path) -> list[tuple[str, "str | None"]]:
     return parts + [(variant_path(tuple(run)), None)] if run or not parts else parts
 
 
+def has_variant_path(path: Path) -> bool:
+    """True when one variant path can name every step."""
+    return all(key is None for _, key in addressable(path))
+
+
 def parent_of(path: Path) -> tuple[Path, "Step | None"]:
     """Split off the last step: (steps before it, last step)."""
     if not path:

@@ -9,13 +9,13 @@ for host counts but not for a CPU histogram.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import json as J
-from fleetlens.functions.paths import Path, addressable, parent_of, parse_path, variant_path
+from fleetlens.functions.paths import Path, has_variant_path, parent_of, parse_path, variant_path
 
 _EXTRACTORS = {
     "double": J.number_at,
@@ -117,30 +117,36 @@ def parsed_paths(paths: DataFrame, indexed: bool | None = None) -> list[tuple[in
     return out
 
 
-def at_paths(
-    paths: list[tuple[int, Path]],
-    found: Callable[[Column, Column | None], Column],
-    name: str,
-    kind: str,
-) -> Column:
-    """One struct (path_id, ``name``) per path, as an array column.
+#: With up to so many paths, each gets an expression of its own, which is compiled and reads its path once.
+#: More would make plans too long, so they come from a list that is walked for each message.
+PATHS_IN_PLAN = 200
 
-    ``found`` makes the value from the node at the path and, if the last step is a plain key, the node
-    before it.  The paths are one literal array that is walked for each message, so the plan doesn't
-    grow with their number; only keys that no variant path can name get an expression of their own."""
-    msg, plain, own = F.col("msg"), [], []
+_NODES = "array<struct<path_id:bigint,node:variant,in_object:boolean>>"
+
+
+def nodes_at(paths: list[tuple[int, Path]], parents: bool = False) -> Column:
+    """The nodes of a message at ``paths``: an array of structs (path_id, node, in_object).
+
+    ``in_object`` tells, if ``parents`` is set, whether the last step is a plain key looked up in an
+    object.  Take the array apart with ``inline`` before working on ``node``, so that this work stands
+    in the plan once, however many paths there are."""
+    msg, literal, listed = F.col("msg"), [], []
     for path_id, steps in paths:
-        parent, last = parent_of(steps)
-        if len(addressable(steps)) == 1 and addressable(steps)[0][1] is None:
-            before = variant_path(parent) if last[1] is None else None
-            plain.append({"path_id": path_id, "node": variant_path(steps), "parent": before})
+        before, last = parent_of(steps)
+        before = before if parents and last and last[1] is None else None
+        if len(paths) > PATHS_IN_PLAN and has_variant_path(steps):
+            above = None if before is None else variant_path(before)
+            listed.append({"path_id": path_id, "node": variant_path(steps), "before": above})
         else:
-            before = J.node_at(msg, parent) if last[1] is None else None
-            own.append(F.struct(F.lit(path_id).cast("bigint").alias("path_id"), found(J.node_at(msg, steps), before).alias(name)))
-    listed = F.from_json(F.lit(json.dumps(plain)), "array<struct<path_id:bigint,node:string,parent:string>>")
-    get = lambda path: F.try_variant_get(msg, path, "variant")
-    each = F.transform(listed, lambda p: F.struct(p["path_id"].alias("path_id"), found(get(p["node"]), get(p["parent"])).alias(name)))
-    return F.concat(each, F.array(*own).cast(f"array<struct<path_id:bigint,{name}:{kind}>>"))
+            in_object = F.lit(False) if before is None else J.object_at(msg, before)
+            literal.append(F.struct(F.lit(path_id), J.node_at(msg, steps), in_object))
+    nodes = F.array(*literal).cast(_NODES)
+    if not listed:
+        return nodes
+    each = F.from_json(F.lit(json.dumps(listed)), "array<struct<path_id:bigint,node:string,before:string>>")
+    get = lambda path, kind: F.try_variant_get(msg, path, kind)
+    found = lambda p: F.struct(p["path_id"], get(p["node"], "variant"), get(p["before"], J.ANY_OBJECT).isNotNull())
+    return F.concat(F.transform(each, found).cast(_NODES), nodes)
 
 
 def select_paths(
@@ -157,15 +163,14 @@ def select_paths(
     steps; None takes both.  Each message is parsed once.
     """
     known = [(path_id, steps) for path_id, steps in parsed_paths(paths, indexed) if steps is not None]
-    values = at_paths(known, lambda node, parent: J.written_text(node), "value", "string")
-    return messages(lines).select(*keep, F.inline(values))
+    found = messages(lines).select(*keep, F.inline(nodes_at(known)))
+    return found.select(*keep, "path_id", J.written_text(F.col("node")).alias("value"))
 
 
-def path_status(node: Column, parent: Column | None) -> Column:
+def path_status() -> Column:
     """``ok`` when every step resolves (even to JSON null), ``missing`` when only
     a final plain key is absent from the object reached, ``invalid`` otherwise."""
-    missing = F.lit(False) if parent is None else J.is_object(parent)
-    return F.when(node.isNotNull(), F.lit("ok")).when(missing, F.lit("missing")).otherwise(F.lit("invalid"))
+    return F.when(F.col("node").isNotNull(), "ok").when(F.col("in_object"), "missing").otherwise("invalid")
 
 
 def check_paths(
@@ -175,7 +180,8 @@ def check_paths(
 ) -> DataFrame:
     """One row per (message, well-formed path) with ``status``: ok, missing or invalid."""
     known = [(path_id, steps) for path_id, steps in parsed_paths(paths) if steps is not None]
-    return messages(lines).select(*keep, F.inline(at_paths(known, path_status, "status", "string")))
+    found = messages(lines).select(*keep, F.inline(nodes_at(known, parents=True)))
+    return found.select(*keep, "path_id", path_status().alias("status"))
 
 
 def path_status_counts(lines: DataFrame, paths: DataFrame) -> DataFrame:
@@ -186,10 +192,11 @@ def path_status_counts(lines: DataFrame, paths: DataFrame) -> DataFrame:
     aggregated before the shuffle.
     """
     parsed = parsed_paths(paths)
-    known = at_paths([(i, steps) for i, steps in parsed if steps is not None], path_status, "status", "string")
-    malformed = F.from_json(F.lit(json.dumps([i for i, steps in parsed if steps is None])), "array<bigint>")
-    bad = F.transform(malformed, lambda i: F.struct(i.alias("path_id"), F.lit("malformed").alias("status")))
-    counts = messages(lines).select(F.inline(F.concat(known, bad))).groupBy("path_id", "status").agg(F.count(F.lit(1)).alias("n"))
+    malformed = [path_id for path_id, steps in parsed if steps is None]
+    nodes = nodes_at([(path_id, steps or ()) for path_id, steps in parsed], parents=True)
+    status = F.when(F.col("path_id").isin(malformed), "malformed").otherwise(path_status())
+    statuses = messages(lines).select(F.inline(nodes)).select("path_id", status.alias("status"))
+    counts = statuses.groupBy("path_id", "status").agg(F.count(F.lit(1)).alias("n"))
     return counts.join(paths.select(F.col("path_id").cast("bigint"), "path"), "path_id").select(
         "path_id", "path", "status", "n"
     )
@@ -215,8 +222,11 @@ def order_messages(df: DataFrame, cluster: bool = False) -> DataFrame:
     range partitioning can split a crowded tick across tasks.  ``cluster=True``
     instead puts all rows of one timestamp in one partition, sorted within it,
     with no global order (a very large tick then stays in one task by design).
+
+    A global sort reads its input twice, first to find the ranges, so the narrow
+    rows are stored before it: the lines behind them are parsed once.
     """
-    cols = ["timestamp", "host", "file_id", "line_offset"]
+    rows = df.select("timestamp", "host", "file_id", "line_offset")
     if cluster:
-        return df.select(*cols).repartition("timestamp").sortWithinPartitions("timestamp", "host")
-    return df.select(*cols).orderBy("timestamp", "host", "file_id", "line_offset")
+        return rows.repartition("timestamp").sortWithinPartitions("timestamp", "host")
+    return J.materialize(rows).orderBy("timestamp", "host", "file_id", "line_offset")

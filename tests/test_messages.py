@@ -8,6 +8,8 @@ from line_tables import lines_df
 from fleetlens.operators import messages as M
 from fleetlens.operators import quality as Q
 from fleetlens.operators import stats as S
+from fleetlens.plans import ingested_queries, log_queries
+from fleetlens.sources import tables as T
 
 # Three hosts over five ticks: +0 complete, +1 one host short, +2 a repeat,
 # +3 silent, +4 a message without host; then a cut-off line and an array.
@@ -147,3 +149,11 @@ def test_sample_is_seeded_and_partition_independent(spark):
     a = {tuple(r) for r in K.sample_by_key(df, 0.1, 7).collect()}
     b = {tuple(r) for r in K.sample_by_key(df.repartition(3), 0.1, 7).collect()}
     assert a == b and 1700 < len(a) < 2300
+
+
+def test_message_is_taken_out_of_its_line_once(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    ordered = M.with_timestamp(M.host_messages(T.log_lines(spark, tables)))
+    for rows in (log_queries.parse_lenient(spark, tables), ingested_queries.daily_host_counts(spark, tables), ordered):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parseJson") == 1 and plan.count("$[0]") == 1
