@@ -12,6 +12,7 @@ from fleetlens.llm import (
     page_text,
     repeats,
     secret_scan,
+    sharding,
     simhash,
     token_counts,
     web_archive,
@@ -75,3 +76,8 @@ def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Benchmark passages in every document."""
     return decontamination.passage_report(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+
+
+def document_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's place in one of 24 shards of nearly equal size."""
+    return sharding.size_law_report(_table(spark, tables, "documents"))
