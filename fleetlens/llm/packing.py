@@ -13,7 +13,6 @@ Every task packs its own documents, so nothing is shuffled.
 
 from __future__ import annotations
 
-import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -26,10 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.storage import for_python
+from fleetlens.llm.vocabularies import BYTE_BPE, ByteBpe
 
-#: The pre-tokeniser pattern of the byte-level BPE vocabulary.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-TOKENIZER = "byte_bpe_50k.json"
 
 
 @dataclass(frozen=True)
@@ -142,21 +139,6 @@ class Packer:
         return done + packed
 
 
-def byte_bpe(path: str):
-    """The byte-level BPE tokenizer described by a ``tokenizers`` file, as a faster encoder with the same ids."""
-    import tiktoken
-
-    with open(path, encoding="utf-8") as file:
-        described = json.load(file)
-    # The file writes bytes that don't print as the characters from code point 256 on.
-    printing = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    shown = {b: b for b in printing} | {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*printing}))}
-    byte_of = {chr(c): b for b, c in shown.items()}
-    special = {t["content"]: t["id"] for t in described["added_tokens"]}
-    ranks = {bytes(byte_of[c] for c in t): i for t, i in described["model"]["vocab"].items() if t not in special}
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
-
-
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 )
@@ -168,10 +150,10 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, limits: Li
     ``start`` counts the document's ids before the piece, ``offset`` those of the sequence before it, and
     ``ids_crc32`` is the checksum of the piece's ids as little-endian 32-bit numbers.  All tokens bear loss.
     A null or empty text is the closing id alone; repeated rows are packed once each."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], BYTE_BPE)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, packer = byte_bpe(path), Packer(limits)
+        encoder, packer = ByteBpe(path), Packer(limits)
         ids: dict[int, tuple[object, np.ndarray]] = {}
         seen, sequence = 0, TaskContext.get().partitionId() << 33
 
@@ -193,7 +175,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, limits: Li
         for batch in batches:
             examples = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                own = np.array([*encoder.encode(text or "", allowed_special="all"), end], "<u4")
+                own = np.array([*encoder.encode(text or ""), end], "<u4")
                 ids[seen] = (None if pd.isna(doc) else int(doc), own)
                 examples.append((seen, len(own), len(own)))
                 seen += 1

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.llm import (
+    alignment,
     decontamination,
     divergence,
     language,
@@ -81,3 +82,8 @@ def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's place in one of 24 shards of nearly equal size."""
     return sharding.size_law_report(_table(spark, tables, "documents"))
+
+
+def token_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return alignment.alignment_report(_table(spark, tables, "documents"))
