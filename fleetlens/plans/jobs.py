@@ -8,6 +8,9 @@
 * :func:`find_missing_hosts_job`: which hosts were missing from which polling round.
 * :func:`metric_shift_job`: how far each host's metric moved from day to day.
 * :func:`source_deletion_audit_job`: which source files hold nothing that was not loaded.
+* :func:`core_hours_job`: core-hours that each host offered and used per day.
+* :func:`collector_health_job`: how polling went, from the collectors' text logs.
+* :func:`share_archive_job`: a copy of the archive with pseudonyms, for outsiders.
 
 Each job takes its input and output locations as arguments and replaces
 earlier output.  Each returns the rows it wrote.
@@ -22,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import archive as A
+from fleetlens.operators import capacity, collectors, sharing
 from fleetlens.operators import messages as M
 from fleetlens.operators import rounds as R
 from fleetlens.operators import stats as S
@@ -125,3 +129,31 @@ def source_deletion_audit_job(spark: SparkSession, folders: Sequence[str], inges
     return files.agg(F.sum("n").alias("lines"), F.sum(lacking).alias("unloaded")).withColumn(
         "deletable", (F.col("unloaded") == 0) & ~live
     )
+
+
+def core_hours_job(archive: DataFrame, table: str, hold: int = 3600) -> DataFrame:
+    """Core-hours per host and UTC day of the whole ``archive``, stored as the next version of ``table``."""
+    spark = archive.sparkSession
+    versioned.write_next(spark, capacity.core_hours(archive, hold), table)
+    return versioned.read_current(spark, table)
+
+
+def collector_health_job(lines: DataFrame, table: str) -> DataFrame:
+    """Hourly figures about polling from ingested ``lines`` (``collector``, ``file_name``, ``value``) of collectors' text logs.
+
+    Below ``table``, ``hours`` holds the figures and ``quarantine`` the lines that are no log entries, with
+    collector and file name; both replace what was there.  Entries and quarantined lines add up to the input."""
+    found = collectors.entries(lines.where(F.col("file_name").startswith("log.log.")).select("collector", "file_name", "value"))
+    is_entry = F.col("time").isNotNull()
+    found.where(~is_entry).select("collector", "file_name", "value").write.mode("overwrite").parquet(f"{table}/quarantine")
+    collectors.collector_health(found.where(is_entry)).write.mode("overwrite").parquet(f"{table}/hours")
+    return lines.sparkSession.read.parquet(f"{table}/hours")
+
+
+def share_archive_job(archive: DataFrame, folder: str, secret: str) -> DataFrame:
+    """Write a copy of ``archive`` with pseudonyms to ``folder``, replacing an earlier copy there.
+
+    Neither the secret nor the texts behind the pseudonyms are stored with the copy.  Spark's query plans hold
+    keys made from the secret, so keep event logs of this job private."""
+    sharing.pseudonymous(archive, secret).write.mode("overwrite").parquet(folder)
+    return archive.sparkSession.read.parquet(folder)
