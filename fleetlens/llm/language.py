@@ -28,9 +28,6 @@ SIZES = (1, 2, 3)
 BLOCK_CHARS = 1 << 18
 #: Labelled documents of each language that the classifier is fitted on.
 ROWS_PER_LANGUAGE = 800
-#: Texts with fewer letters are too short to be told from those in unknown languages.
-SHORT_LETTERS = 100
-
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Hashed n-gram buckets of a text, ascending, and how often each occurs."""
@@ -184,18 +181,14 @@ def predictor(model: LanguageModel):
     return predict.asNondeterministic()
 
 
-def in_known_language(
-    docs: DataFrame, model: LanguageModel, text: str = "text", least: float = 0.5, least_short: float = 0.3
-) -> DataFrame:
+def in_known_language(docs: DataFrame, model: LanguageModel, text: str = "text", least: float = 0.4) -> DataFrame:
     """``docs`` whose text is in one of the model's languages with a probability of at least ``least``.
 
-    Texts with fewer than SHORT_LETTERS letters score little more than chance even in a known language, and need
-    only ``least_short``.  With one or two languages the best score is never under 0.5, so all texts with letters stay."""
+    Texts in other languages score little more than chance, and so do a few texts of some words in a known one.
+    With one or two languages the best score is never under 0.5, so all texts with letters stay."""
     columns = docs.columns
     found = for_python(docs).withColumn("__found", predictor(model)(F.col(text)))
-    short = F.length(F.regexp_replace(text, r"\P{L}+", "")) < SHORT_LETTERS
-    enough = F.col("__found")["score"] >= F.when(short, least_short).otherwise(least)
-    return found.where((F.col("__found")["lang_pred"] != UNKNOWN) & enough).select(columns)
+    return found.where((F.col("__found")["lang_pred"] != UNKNOWN) & (F.col("__found")["score"] >= least)).select(columns)
 
 
 def _held_out():
