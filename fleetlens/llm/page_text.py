@@ -10,7 +10,8 @@ lines outside it: it may be no more than a card for another story.
 
 A line is a block of text with white space collapsed.  Null or empty pages have
 no text.  Pages without a URL, and pages alone on their host, are judged by their
-markup only.
+markup only.  So is a page whose neighbours have just the same lines, as copies and
+repeated rows do.
 """
 
 from __future__ import annotations
@@ -25,13 +26,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.storage import for_python
+from fleetlens.llm.sorted_keys import array_of, count_below, evenly_spaced
+from fleetlens.llm.storage import for_python, hash_sample
 
-#: Comments, declarations and tags; an unfinished one at the end of a page counts too.
+#: Comments, declarations and tags; an unfinished one at the end of a page counts too.  In a tag, quotes only
+#: count right after an equals sign.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))|[^>])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S
 )
-NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMES = re.compile(r"""(?:^|[\s"'])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 #: Elements whose content is not HTML text.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp"}
@@ -42,12 +45,22 @@ INLINE = set(
 )
 ARTICLE = {"article", "main"}
 BOILERPLATE = set("nav footer aside form button select dialog menu template svg head".split())
-#: Words in a class, id or role that name boilerplate.
-BOILERPLATE_NAMES = set(
+#: Words that name boilerplate in a class, id or role, and words that only say which or where it is.
+BOILERPLATE_WORDS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus"
     " footer menu nav navbar navigation newsletter notice notices popup promo related share sharing sidebar signup social"
     " sponsor sponsored subscribe toolbar widget".split()
 )
+PLACE_WORDS = set(
+    "area articles bar block bottom box buttons container form global header item items left links list main mobile page"
+    " panel posts right section site slot stories thread top unit wrap wrapper".split()
+)
+
+
+def names_boilerplate(name: str) -> bool:
+    """Whether a whole class, id or role means boilerplate: ``top-ad`` does, ``share-prices`` doesn't."""
+    words = {w for w in re.split(r"[-_0-9]+", name) if w}
+    return bool(words & BOILERPLATE_WORDS) and words <= BOILERPLATE_WORDS | PLACE_WORDS
 
 
 @dataclass
@@ -99,9 +112,9 @@ def lines_of(page: str | None) -> list[Line]:
             at = closing.start() if closing else len(page)
         elif tag not in VOID and not markup[3].endswith("/"):
             _, article, dropped = open_tags[-1]
-            names = {w for m in NAMES.finditer(markup[3]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+            names = {w for m in NAMES.finditer(markup[3]) for w in (m[1] or m[2] or m[3] or "").lower().split()}
             article = article or tag in ARTICLE or "main" in names and tag == "div"
-            named = tag in BOILERPLATE or tag == "header" and not article or bool(names & BOILERPLATE_NAMES and tag not in ARTICLE | {"html", "body"})
+            named = tag in BOILERPLATE or tag == "header" and not article or tag not in ARTICLE | {"html", "body"} and any(map(names_boilerplate, names))
             if named and not dropped:
                 close_block()
             open_tags.append((tag, article, dropped or named))
@@ -140,36 +153,61 @@ def main_text(page: list[Line], neighbour: list[Line] | None) -> str:
     return "\n".join(x.text for i, x in enumerate(page) if not x.boilerplate and (x.in_article or i not in shared))
 
 
-def extracted(pages: DataFrame) -> DataFrame:
-    """One row per page: page_id, url, text and n_chars.
+#: Ranges of pages for each task, so that tasks get about the same, and pages drawn for each range to find its ends.
+RANGES_PER_TASK, SAMPLED = 4, 50
+
 
-    Pages are dealt out in URL order, so a large host spreads over many tasks; a page at the edge of
-    a task is compared with its neighbour inside it."""
+def in_ranges(pages: DataFrame) -> DataFrame:
+    """Pages with their ``host`` and ``path``, in URL order within each ``range``.
+
+    The last page before a range and the first one after it come along as guests, so that every page stands
+    next to its true neighbours, however many ranges there are."""
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     path = F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1)
-    placed = for_python(pages).select("page_id", "url", "html", host.alias("host"), path.alias("path"))
-    order = ["host", "path", "url", "page_id"]
-    placed = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+    text = lambda c: F.coalesce(c, F.lit(""))
+    key = F.concat_ws("\0", text(host), text(path), text(F.col("url")), F.lpad(text(F.col("page_id").cast("string")), 20, "0"))
+    placed = for_python(pages).select("page_id", "url", "html", host.alias("host"), path.alias("path"), key.alias("key"))
+    ranges = RANGES_PER_TASK * int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = evenly_spaced(hash_sample(placed.select("key"), "key", SAMPLED * ranges), "key", ranges)
+    placed = placed.withColumn("range", count_below(array_of(bounds, "string"), len(bounds), F.col("key")).cast("int"))
+    ends = sorted(placed.groupBy("range").agg(F.min("key"), F.max("key")).collect())
+    at = {r: i for i, (r, _, _) in enumerate(ends)}
+    number = F.get(array_of([at.get(r, 0) for r in range(len(bounds) + 1)], "int"), F.col("range"))
+    placed = placed.withColumn("range", number)
+    first, last = (F.get(array_of([e[i] for e in ends], "string"), F.col("range")) for i in (1, 2))
+    own = F.col("range")
+    homes = F.array(own, F.when((F.col("key") == first) & (own > 0), own - 1), F.when((F.col("key") == last) & (own + 1 < len(ends)), own + 1))
+    spread = placed.withColumn("home", F.explode(F.array_compact(homes))).withColumn("guest", F.col("home") != own)
+    return spread.repartition("home").sortWithinPartitions("home", "key")
+
+
+def extracted(pages: DataFrame) -> DataFrame:
+    """One row per page: page_id, url, text and n_chars.
+
+    Pages are dealt out in URL order, so a large host spreads over many tasks."""
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # The page before, and the page that waits for the one after it.
         before = waiting = None
 
-        def text_of(page, previous, following) -> tuple:
-            near = [p for p in (previous, following) if p and page[2] and p[2] == page[2]]
+        def text_of(page, previous, following) -> list[tuple]:
+            if page[6]:
+                return []
+            near = [p for p in (previous, following) if p and page[2] and p[2:6:3] == page[2:6:3] and p[4] != page[4]]
             nearest = max(near, key=lambda p: len(commonprefix([p[3], page[3]])), default=None)
             text = main_text(page[4], nearest and nearest[4])
-            return page[0], page[1], text, len(text)
+            return [(page[0], page[1], text, len(text))]
 
         for batch in batches:
             rows = []
-            for page_id, url, source, site, route in batch.itertuples(index=False):
-                page = (page_id, url, site, route, lines_of(source))
+            for page_id, url, source, site, route, home, guest in batch.itertuples(index=False):
+                page = (page_id, url, site, route, lines_of(source), home, guest)
                 if waiting:
-                    rows.append(text_of(waiting, before, page))
+                    rows += text_of(waiting, before, page)
                 before, waiting = waiting, page
             yield pd.DataFrame(rows, columns=["page_id", "url", "text", "n_chars"])
         if waiting:
-            yield pd.DataFrame([text_of(waiting, before, None)], columns=["page_id", "url", "text", "n_chars"])
+            yield pd.DataFrame(text_of(waiting, before, None), columns=["page_id", "url", "text", "n_chars"])
 
+    placed = in_ranges(pages).select("page_id", "url", "html", "host", "path", "home", "guest")
     return placed.mapInPandas(extract, "page_id long, url string, text string, n_chars long")

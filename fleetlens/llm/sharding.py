@@ -13,13 +13,11 @@ range and each shard, however many records there are.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.llm.sorted_keys import array_of, count_below, evenly_spaced
 from fleetlens.llm.storage import saved
 
 #: Ranges for each shard, and sampled keys for each range.  A shard misses its share by up to two ranges.
@@ -33,32 +31,18 @@ def splitters(records: DataFrame, total: int, ranges: int, sampled: int = SAMPLE
     share = F.pmod("hash", F.lit(1 << 30)) / F.lit(float(1 << 30))
     times = F.floor(F.col("size") * F.lit(ranges * sampled / total) + share).cast("int")
     drawn = records.select(F.explode(F.array_repeat("key", times)).alias("key"))
-    keys = drawn.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    chosen = F.transform(F.sequence(F.lit(1), F.lit(ranges - 1)), lambda i: F.get("keys", F.floor(i * F.size("keys") / ranges).cast("int")))
-    return [k for k in keys.select(chosen).first()[0] if k is not None]
-
-
-def _literal(numbers: Iterable[int]) -> Column:
-    """``numbers`` as one array in the plan."""
-    return F.from_json(F.lit(json.dumps([int(n) for n in numbers])), "array<bigint>")
+    return evenly_spaced(drawn, "key", ranges)
 
 
 def _before(numbers: np.ndarray) -> Column:
     """For each place, the sum of the ``numbers`` before it."""
-    return _literal(np.cumsum(numbers) - numbers)
+    return array_of((np.cumsum(numbers) - numbers).tolist())
 
 
 def range_of(key: Column, spread: Column, boundaries: list[int]) -> Column:
     """Number of the range that ``key`` belongs to, by binary search; ``spread`` picks one of a heavy key's ranges."""
-    sorted_keys, steps = _literal(boundaries), _literal([1 << b for b in range(len(boundaries).bit_length(), -1, -1)])
-
-    def count(below: bool) -> Column:
-        step = lambda at, by: F.when(
-            F.get(sorted_keys, (at + by - 1).cast("int")) < key if below else F.get(sorted_keys, (at + by - 1).cast("int")) <= key, at + by
-        ).otherwise(at)
-        return F.aggregate(steps, F.lit(0).cast("bigint"), step)
-
-    bounds = F.struct(count(True).alias("low"), count(False).alias("high"))
+    keys, number = array_of(boundaries), len(boundaries)
+    bounds = F.struct(count_below(keys, number, key).alias("low"), count_below(keys, number, key, or_equal=True).alias("high"))
     # Other keys of the range below a heavy key come before it.
     chosen = lambda b: F.when(b["high"] - b["low"] > 1, b["low"] + 1 + F.pmod(spread, b["high"] - b["low"] - 1)).otherwise(b["low"])
     return F.get(F.transform(F.array(bounds), chosen), F.lit(0)).cast("int")

@@ -46,15 +46,39 @@ def test_shared_lines_are_a_longest_common_subsequence():
         assert all(a[i] in rest for i in sorted(shared))
 
 
-def test_neighbours_on_a_host_lose_their_template(spark):
+def test_only_whole_names_mean_boilerplate():
+    named = lambda name: [x.text for x in pt.lines_of(f'<article><div class="{name}">Text</div></article>') if not x.boilerplate]
+    assert all(named(n) for n in ("share-prices", "social-history", "adverse", "commentary", "price menu-engineering"))
+    assert not any(named(n) for n in ("top-ad", "Ad", "comments-section", "x related-articles", "ad_12", "site-nav"))
+
+
+def test_quotes_count_only_after_an_equals_sign():
+    text = lambda page: pt.main_text(pt.lines_of(page), None)
+    assert text('<p title="a"b">Hello</p><p class="x">World</p>') == "Hello\nWorld"
+    assert text("<p it's = 'a>b' x=y>One</p><p title = \"c>d\">Two</p>") == "One\nTwo"
+
+
+def test_neighbours_on_a_host_lose_their_template_however_pages_are_dealt_out(spark):
     page = lambda body: f"<body><div>Our shop</div><div>{body}</div><div>Call us</div></body>"
-    rows = [(i, f"http://h.example/a/{i}", page(f"text {i}")) for i in range(6)]
-    rows += [(10, "http://other.example/", page("alone")), (11, None, page("no url")), (12, "http://h.example/z", None)]
-    rows += [(13, "http://h.example/zz", "")]
-    pages = spark.createDataFrame([(*r, "x", "y") for r in rows], "page_id long, url string, html string, text string, host string")
-    got = {r.page_id: r for r in pt.extracted(pages.coalesce(1)).collect()}
-    assert len(got) == len(rows)
-    assert sum(got[i].text == f"text {i}" for i in range(6)) >= 5  # one may stand alone at the edge of a task
-    assert got[10].text == "Our shop\nalone\nCall us" and "no url" in got[11].text
-    assert (got[12].text, got[12].n_chars, got[13].text) == ("", 0, "")
+    rows = [(i, f"http://h.example/a/{i}", page(f"text {i}")) for i in range(60)]
+    rows += [(100, "http://other.example/", page("alone")), (101, None, page("no url")), (102, "http://h.example/z", None)]
+    rows += [(103, "http://h.example/zz", ""), (None, "http://h.example/a/9", page("no id")), (104, "http://copies.example/1", page("copy"))] 
+    rows += [(105, "http://copies.example/2", page("copy"))] + [(106, "http://twice.example/", page("row"))] * 2
+    rows += [(107, "http://long.example/1", page("long " * 200_000)), (108, "http://long.example/2", page("short"))]
+    pages = spark.createDataFrame([(*r, "x", "y", 1) for r in rows], "page_id long, url string, html string, text string, host string, home int")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for parts in ("1", "3", "20"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append(sorted(pt.extracted(pages.repartition(3)).collect(), key=str))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1] == results[2] and len(results[0]) == len(rows)
+    got = {r.page_id: r for r in results[0]}
+    assert all(got[i].text == f"text {i}" for i in range(60)) and got[None].text == "no id"
+    assert got[100].text == "Our shop\nalone\nCall us" and "no url" in got[101].text
+    assert (got[102].text, got[102].n_chars, got[103].text) == ("", 0, "")
+    assert got[104].text == got[105].text == "Our shop\ncopy\nCall us" and got[106].text == "Our shop\nrow\nCall us"
+    assert got[107].text == ("long " * 200_000).strip() and got[108].text == "short"
     assert pt.extracted(pages.limit(0)).count() == 0
