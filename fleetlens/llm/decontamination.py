@@ -14,6 +14,7 @@ never match; an item without an id still hits words but is not listed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -199,21 +200,42 @@ def with_hits(
 ) -> DataFrame:
     """Add the struct column ``into``: n_words, spans (word ranges, which may overlap between
     blocks of a large benchmark) and items (ids as strings)."""
-    docs, count = for_python(docs), 0
-    for block in blocks_of(benchmark, item, item_text, block_words):
-        found = matcher(block, window)(F.col(text))
-        if count:
-            docs = saved(docs, "hits").withColumn("__more", found)
-            merged = F.struct(
-                F.col(into)["n_words"].alias("n_words"),
-                F.concat(F.col(into)["spans"], F.col("__more")["spans"]).alias("spans"),
-                F.array_union(F.col(into)["items"], F.col("__more")["items"]).alias("items"),
-            )
-            docs = docs.withColumn(into, merged).drop("__more")
-        else:
-            docs = docs.withColumn(into, found)
-        count += 1
-    return docs if count else docs.withColumn(into, matcher([], window)(F.col(text)))
+    blocks = blocks_of(benchmark, item, item_text, block_words)
+    docs = for_python(docs).withColumn(into, matcher(next(blocks, []), window)(F.col(text)))
+    more = hits_by_text(docs, blocks, text, window)
+    if more is None:
+        return docs
+    found = F.col(into)
+    merged = F.struct(
+        found["n_words"].alias("n_words"),
+        F.concat(found["spans"], F.coalesce("__spans", F.array())).alias("spans"),
+        F.array_union(found["items"], F.coalesce("__items", F.array())).alias("items"),
+    )
+    return _joined(docs, text, more).withColumn(into, merged).drop("__spans", "__items")
+
+
+def hits_by_text(
+    docs: DataFrame, blocks: Iterator[list[tuple[str | None, list[bytes]]]], text: str, window: int = WINDOW
+) -> DataFrame | None:
+    """Word ranges and items (``__spans``, ``__items``) that further ``blocks`` of a benchmark hit, by the digest of the text.
+
+    Each block reads the texts anew and stores only what it finds; None if there are no blocks."""
+    parts = []
+    for block in blocks:
+        found = docs.select(F.sha2(text, 256).alias("__digest"), matcher(block, window)(F.col(text)).alias("found"))
+        hit = found.where(F.size("found.spans") > 0).select("__digest", "found.spans", "found.items")
+        parts.append(saved(hit.dropDuplicates(["__digest"]), "hits"))
+    if not parts:
+        return None
+    listed = lambda c: F.flatten(F.collect_list(c))
+    return reduce(DataFrame.union, parts).groupBy("__digest").agg(
+        listed("spans").alias("__spans"), F.array_distinct(listed("items")).alias("__items")
+    )
+
+
+def _joined(docs: DataFrame, text: str, more: DataFrame) -> DataFrame:
+    """``docs`` with what :func:`hits_by_text` found in their texts."""
+    return docs.withColumn("__digest", F.sha2(text, 256)).join(more, "__digest", "left").drop("__digest")
 
 
 def covered_words(spans: Column) -> Column:
@@ -296,11 +318,9 @@ def decontaminated(
     columns = docs.columns
     blocks = blocks_of(benchmark, item, item_text, block_words)
     docs, block = for_python(docs), next(blocks, [])
-    known = F.array().cast("array<struct<start:int,end:int>>")
-    for following in blocks:
-        found = matcher(block)(F.col(text))
-        docs = saved(docs.withColumn("__found", found).withColumn("__known", F.concat(known, F.col("__found")["spans"])), "hits")
-        known, block = F.col("__known"), following
+    more, known = hits_by_text(docs, blocks, text), F.array().cast("array<struct<start:int,end:int>>")
+    if more is not None:
+        docs, known = _joined(docs, text, more), F.coalesce("__spans", known)
     marked = docs.withColumn("__cut", cutter(block)(F.col(text), known))
     new, hit = F.col("__cut"), F.col("__cut")["n_hit"] > 0
     kept = marked.where(new["n_hit"] <= max_coverage * new["n_words"]).withColumn(text, F.when(hit, new["text"]).otherwise(F.col(text)))
