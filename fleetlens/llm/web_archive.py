@@ -217,6 +217,8 @@ def read_captures(shards: DataFrame, wanted: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
 
     keys = wanted.select(reversed_host_key(F.col("url")).alias("key"), F.coalesce("page_id", F.lit(-1)).alias("page_id"))
-    placed = keys.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
+    # The keys are small, but what they lead to isn't: a stated number of parts keeps them from being put together.
+    parts = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = keys.repartitionByRange(parts, "key", "page_id").sortWithinPartitions("key", "page_id")
     columns = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
     return placed.mapInPandas(read, columns)
