@@ -2,6 +2,10 @@
 
 Every stage reads what the one before it kept, as a table of its own, so a lost
 executor costs at most one stage's work.
+
+Texts are worked on whole, however long they are.  Documents without a text, or with
+none but white space, go in the first stage; of repeated rows, as of all near
+duplicates, one stays.  Other columns come along unchanged up to the last stage.
 """
 
 from __future__ import annotations
