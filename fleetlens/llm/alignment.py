@@ -29,7 +29,7 @@ from fleetlens.llm.storage import for_python, saved
 from fleetlens.llm.vocabularies import BYTE_BPE, PIECE_BPE, ByteBpe, piece_bytes
 
 #: Characters of text that are aligned together, at least one document.
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 2_000_000
 
 COUNTED = ["n_a", "n_b", "n_groups", "n_links"]
 ALIGNED = (
