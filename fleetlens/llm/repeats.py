@@ -6,15 +6,19 @@ a smaller id, or before in the same one.  All bytes of repeated strings go.
 Only some suffixes of the corpus are indexed.  Every LENGTH-byte string is
 assigned to the position in it whose next SEED bytes have the least hash, so equal
 strings choose alike.  Neighbouring strings with the same position form a run, and
-each run is one suffix of the index, ordered by a 64-bit digest of its bytes (the
-texts themselves would be too much to move).
+each run is one suffix of the index, ordered by 64-bit digests of its seed and of
+its bytes (the texts themselves would be too much to move).
 
-The index is a family of sorted arrays.  Documents come in batches of ascending id;
-a batch is sorted, merge-scanned against the arrays there are, and added as a new
-one; arrays of about equal size are merged, so that there are only logarithmically
-many.  A run found in the index is repeated as a whole.  Runs that only share their
-position's seed may be repeated in part, where a passage begins or ends, and are
-compared string by string.
+The index is a family of sorted arrays, saved as tables.  Documents come in batches
+of ascending id; a batch is sorted together with the arrays there are, compared with
+its neighbours in that order, and saved as a new array.  Before a further batch comes,
+arrays of about equal size are merged, so that there are only logarithmically many.
+A run found in the index is repeated as a whole.  Runs that only share their seed may
+be repeated in part, where a passage begins or ends, and are compared string by
+string: those of one seed together, or, where a seed has more than CROWD runs, those
+of one string, so that a common passage spreads over many tasks.
+
+Spark sorts and spills all arrays; a Python worker holds a bounded number of runs.
 
 Digests of 64 bits stand for texts throughout; two different strings among n are
 mistaken for each other with a chance of about n squared / 2**65.
@@ -30,23 +34,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.storage import saved
+from fleetlens.llm.storage import for_python, stored
 
 LENGTH = 100
 SEED = 32
 #: Strings that are looked at together; positions inside must fit into POSITION_BITS.
 BLOCK = 1 << 15
 POSITION_BITS = np.uint64(16)
-BATCHES = 8
+BATCHES = 2
+#: Runs that a Python worker looks at together before it passes them on.
+RUNS_AT_ONCE = 1 << 19
+#: Runs of one seed that are compared in one place.
+CROWD = 200
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTES = np.random.default_rng(11).integers(1, 1 << 63, 256).astype(np.uint64)
 
 #: A run: digest of its bytes, hash at its position, document, first string and number of strings.
 RUN = np.dtype([("digest", "i8"), ("seed", "i8"), ("doc", "i8"), ("start", "i8"), ("strings", "i8")])
+RUN_COLUMNS = ("seed", "doc", "start", "strings", "digest")
+LEVEL = ", ".join([f"{name} long" for name in RUN_COLUMNS] + ["fresh boolean, repeated boolean, alike boolean, crowd boolean"])
 
 
 class Digests:
@@ -106,75 +116,80 @@ def in_order(runs: np.ndarray, key: str = "digest") -> tuple[np.ndarray, np.ndar
     return runs, (runs["doc"] != first["doc"]) | (runs["start"] != first["start"])
 
 
-class SuffixFamily:
-    """Sorted arrays of runs, each more than twice as long as the next."""
-
-    def __init__(self) -> None:
-        self.levels: list[np.ndarray] = []
-
-    def add(self, batch: np.ndarray) -> np.ndarray:
-        """Index a batch of later documents and return those of its runs that are repeated."""
-        batch, repeated = in_order(batch)
-        for level in self.levels:
-            at = np.searchsorted(level["digest"], batch["digest"])
-            repeated |= level["digest"][np.minimum(at, len(level) - 1)] == batch["digest"]
-        new = batch[~repeated]
-        if len(new):
-            self.levels.append(new)
-        while len(self.levels) > 1 and len(self.levels[-2]) <= 2 * len(self.levels[-1]):
-            merged = np.concatenate((self.levels.pop(), self.levels.pop()))
-            self.levels.append(merged[np.argsort(merged["digest"], kind="stable")])
-        return batch[repeated]
-
-    def alike(self) -> np.ndarray:
-        """Indexed runs that share their seed with a different run."""
-        runs = np.concatenate([*self.levels, np.empty(0, RUN)])
-        runs = runs[np.argsort(runs["seed"], kind="stable")]
-        same = runs["seed"][1:] == runs["seed"][:-1]
-        return runs[np.append(same, False) | np.append(False, same)] if len(runs) else runs
-
-
 def _frame(runs: np.ndarray, **more) -> pd.DataFrame:
     return pd.DataFrame({**{name: runs[name] for name in ("seed", "doc", "start", "strings")}, **more})
 
 
-def repeated_parts(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """Runs (seed, doc, start, strings) that are repeated, or ``alike`` another and still to be compared."""
-    bounds = docs.approxQuantile("doc", [k / batches for k in range(1, batches)], 0.01)
+def runs_in(docs: DataFrame) -> DataFrame:
+    """The runs of documents (doc, data).  Those that a worker itself sees repeated are settled: they have no digest,
+    and a seed of their own, so that a common passage leaves every worker once."""
 
-    def index(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = [runs_of(doc, data) for frame in frames for doc, data in zip(frame["doc"], frame["data"])]
-        runs, repeated = in_order(np.concatenate([*found, np.empty(0, RUN)]))
-        del found
-        # What a task itself sees repeated is settled, so a common passage leaves every task once.
-        for some, settled in ((runs[~repeated], False), (joined(runs[repeated]), True)):
-            batch = np.searchsorted(np.array(bounds), some["doc"])
-            for at in range(0, len(some), 1 << 17):
-                part = slice(at, at + (1 << 17))
-                yield _frame(some[part], digest=some["digest"][part], batch=batch[part], settled=settled)
+    def passed_on(found: list[np.ndarray]) -> Iterator[pd.DataFrame]:
+        runs, repeated = in_order(np.concatenate(found))
+        new, settled = runs[~repeated], joined(runs[repeated])
+        settled["seed"] = settled["doc"] * np.int64(0x2545F4914F6CDD1D) + settled["start"]
+        yield _frame(new, digest=pd.array(new["digest"], "Int64"))
+        yield _frame(settled, digest=pd.array([None] * len(settled), "Int64"))
 
-    def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        family, waiting, number = SuffixFamily(), [], None
+    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, number = [], 0
         for frame in frames:
-            settled = frame[frame["settled"]]
-            yield settled[["seed", "doc", "start", "strings"]].assign(alike=False)
-            for batch, rows in frame[~frame["settled"]].groupby("batch"):
-                if batch != number and waiting:
-                    yield _frame(joined(family.add(np.concatenate(waiting))), alike=False)
-                    waiting = []
-                number = batch
-                runs = np.empty(len(rows), RUN)
-                for name in RUN.names:
-                    runs[name] = rows[name]
-                waiting.append(runs)
-        if waiting:
-            yield _frame(joined(family.add(np.concatenate(waiting))), alike=False)
-        yield _frame(family.alike(), alike=True)
-
-    columns = "seed long, doc long, start long, strings long"
-    entries = docs.mapInPandas(index, f"{columns}, digest long, batch int, settled boolean")
-    placed = entries.repartition("seed").sortWithinPartitions("batch")
-    return placed.mapInPandas(scan, f"{columns}, alike boolean")
+            for doc, data in zip(frame["doc"], frame["data"]):
+                found.append(runs_of(doc, data))
+                number += len(found[-1])
+                if number >= RUNS_AT_ONCE:
+                    yield from passed_on(found)
+                    found, number = [], 0
+        if found:
+            yield from passed_on(found)
+
+    return docs.mapInPandas(read, "seed long, doc long, start long, strings long, digest long")
+
+
+class SuffixFamily:
+    """Saved arrays of runs, each more than twice as long as the next once a further batch comes."""
+
+    def __init__(self, levels: list[str] | None = None) -> None:
+        self.levels = levels or []
+
+    def _level(self, spark: SparkSession, path: str) -> DataFrame:
+        return spark.read.schema(LEVEL).parquet(path).where("fresh and not repeated").select(*RUN_COLUMNS)
+
+    def sizes(self, spark: SparkSession) -> list[int]:
+        """Number of runs in every array."""
+        return [self._level(spark, path).count() for path in self.levels]
+
+    def merge(self, spark: SparkSession) -> None:
+        """Put arrays of about equal size together."""
+        sizes = self.sizes(spark)
+        while len(sizes) > 1 and sizes[-2] <= 2 * sizes[-1]:
+            both = self._level(spark, self.levels.pop()).union(self._level(spark, self.levels.pop()))
+            marked = both.withColumns({"fresh": F.lit(True), "repeated": F.lit(False)})
+            self.levels.append(stored(marked.repartition("seed").sortWithinPartitions("seed", "digest")))
+            sizes[-2:] = [sizes[-2] + sizes[-1]]
+
+    def add(self, docs: DataFrame) -> DataFrame:
+        """Index a batch of later documents (doc, data).  Returns runs that are ``repeated``, and others, also of earlier
+        batches, that share their seed with a different run, in a ``crowd`` or not."""
+        spark = docs.sparkSession
+        self.merge(spark)
+        runs = runs_in(docs).select(*RUN_COLUMNS, F.lit(True).alias("fresh"))
+        for path in self.levels:
+            runs = runs.union(self._level(spark, path).withColumn("fresh", F.lit(False)))
+        suffixes = Window.partitionBy("seed").orderBy("digest", "doc", "start")
+        of_seed = suffixes.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        before = F.lag(F.struct("digest", "doc", "start")).over(suffixes)
+        elsewhere = (before["doc"] != F.col("doc")) | (before["start"] != F.col("start"))
+        found_before = F.coalesce((before["digest"] == F.col("digest")) & elsewhere, F.lit(False))
+        marked = runs.select(
+            "*",
+            (F.col("fresh") & (F.col("digest").isNull() | found_before)).alias("repeated"),
+            ((F.min("digest").over(of_seed) != F.max("digest").over(of_seed)) & F.max("fresh").over(of_seed)).alias("alike"),
+            (F.count("digest").over(of_seed) > CROWD).alias("crowd"),
+        )
+        path = stored(marked.where("fresh or alike"))
+        self.levels.append(path)
+        return spark.read.schema(LEVEL).parquet(path).where("repeated or alike")
 
 
 def joined(runs: np.ndarray) -> np.ndarray:
@@ -189,40 +204,63 @@ def joined(runs: np.ndarray) -> np.ndarray:
     return whole
 
 
+def strings_of(frame: pd.DataFrame) -> np.ndarray:
+    """Every string of the runs (seed, doc, start, strings, data) as a run of its own."""
+    strings = frame["strings"].to_numpy()
+    row = np.repeat(np.arange(len(frame)), strings)
+    inside = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
+    begins = np.cumsum(strings + LENGTH - 1) - (strings + LENGTH - 1)
+    at = begins[row] + inside
+    each = np.empty(len(row), RUN)
+    each["digest"] = Digests(b"".join(frame["data"])).of(at, at + LENGTH).view(np.int64)
+    each["seed"], each["strings"] = frame["seed"].to_numpy()[row], 1
+    each["doc"], each["start"] = frame["doc"].to_numpy()[row], frame["start"].to_numpy()[row] + inside
+    return each
+
+
 def compared(texts: DataFrame) -> DataFrame:
     """Repeated strings inside runs that are alike, from documents (doc, data, parts)."""
+    columns = ["seed", "doc", "start", "strings", "data"]
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = [
-                (p["seed"], doc, p["start"], p["strings"], data[p["start"] : p["start"] + p["strings"] + LENGTH - 1])
-                for doc, data, parts in zip(frame["doc"], frame["data"], frame["parts"])
-                for p in parts
-                if p["alike"]
-            ]
-            yield pd.DataFrame(rows, columns=["seed", "doc", "start", "strings", "data"])
+            few, many = [], []
+            for doc, data, parts in zip(frame["doc"], frame["data"], frame["parts"]):
+                for p in parts:
+                    start, strings = p["start"], p["strings"]
+                    row = p["seed"], doc, start, strings, data[start : start + strings + LENGTH - 1]
+                    (many if p["crowd"] else few).append(row)
+            yield pd.DataFrame(few, columns=columns).assign(digest=0, settled=False)
+            for at in range(0, len(many), 10_000):
+                # Runs in a crowd go string by string, each worker's first of a kind only.
+                each, repeated = in_order(strings_of(pd.DataFrame(many[at : at + 10_000], columns=columns)))
+                for some, settled in ((each[~repeated], False), (joined(each[repeated]), True)):
+                    some["seed"] = some["doc"] + some["start"] if settled else some["digest"]
+                    yield _frame(some, data=None, digest=some["digest"], settled=settled)
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = []
+        held = np.empty(0, RUN)
         for frame in frames:
-            strings = frame["strings"].to_numpy()
-            if not len(strings):
+            settled = frame["settled"]
+            yield frame.loc[settled, ["doc", "start", "strings"]]
+            frame = frame[~settled]
+            if not len(frame):
                 continue
-            row = np.repeat(np.arange(len(frame)), strings)
-            inside = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
-            begins = np.cumsum(strings + LENGTH - 1) - (strings + LENGTH - 1)
-            each = np.empty(len(row), RUN)
-            at = begins[row] + inside
-            each["digest"] = Digests(b"".join(frame["data"])).of(at, at + LENGTH).view(np.int64)
-            each["seed"], each["strings"] = 0, 1
-            each["doc"], each["start"] = frame["doc"].to_numpy()[row], frame["start"].to_numpy()[row] + inside
-            found.append(each)
-        if found:
-            strings, repeated = in_order(np.concatenate(found))
-            yield _frame(joined(strings[repeated]))[["doc", "start", "strings"]]
-
-    rows = texts.mapInPandas(cut, "seed long, doc long, start long, strings long, data binary")
-    return rows.repartition("seed").mapInPandas(compare, "doc long, start long, strings long")
+            whole = frame["data"].notna()
+            single = frame[~whole]
+            given = np.empty(len(single), RUN)
+            for name in RUN.names:
+                given[name] = single[name]
+            each, repeated = in_order(np.concatenate((held, given, strings_of(frame[whole]))))
+            yield _frame(joined(each[repeated]))[["doc", "start", "strings"]]
+            # The last seed may go on in the next frame.
+            held = each[~repeated & (each["seed"] == frame["seed"].iloc[-1])]
+
+    rows = texts.mapInPandas(
+        cut, "seed long, doc long, start long, strings long, data binary, digest long, settled boolean"
+    )
+    by_seed = rows.repartition("seed").sortWithinPartitions("seed", "doc", "start")
+    return by_seed.mapInPandas(compare, "doc long, start long, strings long")
 
 
 def spans_of(parts) -> list[tuple[int, int]]:
@@ -237,21 +275,48 @@ def spans_of(parts) -> list[tuple[int, int]]:
     return spans
 
 
-def with_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+def _read(docs: DataFrame, id: str, text: str) -> DataFrame:
+    data = F.coalesce(F.col(text), F.lit("")).cast("binary")
+    return for_python(docs).select(F.col(id).cast("long").alias("doc"), data.alias("data"))
+
+
+def with_repeats(
+    docs: DataFrame,
+    id: str = "doc_id",
+    text: str = "text",
+    family: SuffixFamily | None = None,
+    earlier: DataFrame | None = None,
+    batches: int = BATCHES,
+) -> DataFrame:
     """Every document as (doc, data, spans): its UTF-8 bytes and the byte ranges to remove, as an array of
-    (start, strings) that ``spans_of`` reads."""
-    read = docs.select(F.col(id).cast("long").alias("doc"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("data"))
+    (start, strings) that ``spans_of`` reads.
+
+    To add documents to a corpus later on, pass the ``family`` that its documents went into and the ``earlier``
+    documents themselves, whose ids must be smaller; they aren't indexed again.
+    """
+    family = family or SuffixFamily()
+    read = _read(docs, id, text)
     known = read.where("doc is not null")
-    parts = saved(repeated_parts(known), "runs")
-    alike = parts.where("alike").groupBy("doc").agg(F.collect_list(F.struct("seed", "start", "strings", "alike")).alias("parts"))
-    repeated = parts.where("not alike").select("doc", "start", "strings").union(compared(known.join(alike, "doc")))
+    inner = known.approxQuantile("doc", [k / batches for k in range(1, batches)], 0.01) if batches > 1 else []
+    bounds = [None, *sorted({int(b) for b in inner}), None]
+    parts = None
+    for low, high in zip(bounds, bounds[1:]):
+        batch = known if low is None else known.where(F.col("doc") > low)
+        found = family.add(batch if high is None else batch.where(F.col("doc") <= high))
+        parts = found if parts is None else parts.union(found)
+
+    alike = parts.where("alike and not repeated").groupBy("doc")
+    alike = alike.agg(F.collect_set(F.struct("seed", "start", "strings", "crowd")).alias("parts"))
+    texts = known if earlier is None else known.union(_read(earlier, id, text))
+    repeated = parts.where("repeated").select("doc", "start", "strings").union(compared(texts.join(alike, "doc")))
     by_doc = repeated.groupBy("doc").agg(F.collect_list(F.struct("start", "strings")).alias("spans"))
     whole = read.where("doc is null").withColumn("spans", F.lit(None).cast("array<struct<start:long,strings:long>>"))
     return known.join(by_doc, "doc", "left").union(whole)
 
 
-def kept_report(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, n_bytes, n_removed, n_spans and kept_sha256, the digest of what is left."""
+def kept_report(docs: DataFrame, **how) -> DataFrame:
+    """One row per document: doc_id, n_bytes, n_removed, n_spans and kept_sha256, the digest of what is left.
+    ``how`` goes to :func:`with_repeats`."""
 
     def digest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -266,6 +331,6 @@ def kept_report(docs: DataFrame) -> DataFrame:
                 rows.append((doc, len(data), sum(b - a for a, b in spans), len(spans), kept.hexdigest()))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return with_repeats(docs).mapInPandas(
+    return with_repeats(docs, **how).mapInPandas(
         digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )

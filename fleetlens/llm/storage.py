@@ -20,11 +20,16 @@ def shared_folder(spark: SparkSession, tag: str) -> str:
     return f"{base.rstrip('/')}/{tag}-{uuid.uuid4().hex}"
 
 
-def saved(df: DataFrame, tag: str = "table") -> DataFrame:
-    """Write ``df`` once as Parquet and read it back, which cuts its lineage and outlives executors."""
+def stored(df: DataFrame, tag: str = "table") -> str:
+    """Write ``df`` once as Parquet and return its path."""
     path = shared_folder(df.sparkSession, tag)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return path
+
+
+def saved(df: DataFrame, tag: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet and read it back, which cuts its lineage and outlives executors."""
+    return df.sparkSession.read.schema(df.schema).parquet(stored(df, tag))
 
 
 def hash_sample(df: DataFrame, key: str, rows: int) -> DataFrame:

@@ -1,7 +1,6 @@
 import hashlib
 import random
 
-import numpy as np
 import pytest
 
 from fleetlens.llm import repeats
@@ -33,37 +32,66 @@ def made_up_documents():
     return list(enumerate(docs))
 
 
-def test_equals_looking_at_every_string(spark, monkeypatch):
-    monkeypatch.setattr(repeats, "BLOCK", 257)
+def report(table, **how):
+    return {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in repeats.kept_report(table, **how).collect()}
+
+
+@pytest.fixture(scope="module")
+def made_up(spark):
     docs = made_up_documents()
     random.Random(1).shuffle(docs)
-    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(5)
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in repeats.kept_report(table).collect()}
+    return docs, spark.createDataFrame(docs, "doc_id long, text string").repartition(5)
+
+
+@pytest.mark.parametrize("batches, crowd", [(1, 200), (2, 2), (4, 200)])
+def test_equals_looking_at_every_string(made_up, monkeypatch, batches, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
+    docs, table = made_up
+    assert report(table, batches=batches) == brute_force(docs, repeats.LENGTH)
+
+
+def test_later_documents_are_added_to_a_saved_index(made_up):
+    docs, table = made_up
+    old, new = table.where("doc_id < 70"), table.where("doc_id >= 70")
+    family = repeats.SuffixFamily()
+    got = report(old, family=family, batches=1)
+    before = list(family.levels)
+    reopened = repeats.SuffixFamily(before.copy())
+    got |= report(new, family=reopened, earlier=old, batches=1)
     assert got == brute_force(docs, repeats.LENGTH)
+    assert reopened.levels[:1] == before
+
+
+def test_blocks_of_a_long_text_have_the_same_strings(monkeypatch):
+    data = "".join(random.Random(3).choice("abcd") for _ in range(2000)).encode()
+    whole = repeats.runs_of(1, data)
+    monkeypatch.setattr(repeats, "BLOCK", 257)
+    cut = repeats.runs_of(1, data)
+    assert whole["strings"].sum() == cut["strings"].sum() == len(data) - repeats.LENGTH + 1
+    assert set(whole["seed"]) == set(cut["seed"])
 
 
 def test_real_documents_equal_looking_at_every_string(documents):
     docs = [(r.doc_id, r.text) for r in documents.collect()]
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in repeats.kept_report(documents).collect()}
-    assert got == brute_force(docs, repeats.LENGTH)
+    assert report(documents) == brute_force(docs, repeats.LENGTH)
 
 
-@pytest.mark.parametrize("batches", [1, 7, 40])
-def test_family_finds_the_same_in_any_batches(batches):
-    rng = np.random.default_rng(batches)
-    runs = np.zeros(4000, repeats.RUN)
-    runs["doc"], runs["digest"] = np.arange(4000), rng.integers(0, 900, 4000)
+def test_arrays_of_equal_size_are_merged(spark):
+    rng = random.Random(5)
     family = repeats.SuffixFamily()
-    found = [family.add(part)["doc"] for part in np.array_split(runs, batches)]
-    first = {}
-    for r in runs:
-        first.setdefault(r["digest"], r["doc"])
-    assert sorted(np.concatenate(found)) == [r["doc"] for r in runs if first[r["digest"]] != r["doc"]]
-    sizes = [len(level) for level in family.levels]
-    assert all(a > 2 * b for a, b in zip(sizes, sizes[1:]))
+    for batch in range(5):
+        docs = [(10 * batch + i, rng.randbytes(3000)) for i in range(4)]
+        family.add(spark.createDataFrame(docs, "doc long, data binary"))
+    runs = sum(family.sizes(spark))
+    family.merge(spark)
+    sizes = family.sizes(spark)
+    assert sum(sizes) == runs and all(a > 2 * b for a, b in zip(sizes, sizes[1:]))
 
 
 def test_odd_and_empty_tables(odd_rows, no_rows):
-    rows = repeats.kept_report(odd_rows.where("doc_id is null or doc_id != 4")).collect()
-    assert len(rows) == 8 and not any(r.n_removed for r in rows)
+    rows = repeats.kept_report(odd_rows).collect()
+    long = odd_rows.where("doc_id = 4").first().text
+    assert len(rows) == 9 and not any(r.n_removed for r in rows if r.doc_id != 4)
+    expected = brute_force([(4, long)], repeats.LENGTH)[4]
+    assert [(r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows if r.doc_id == 4] == [expected]
     assert repeats.kept_report(no_rows).count() == 0
