@@ -44,6 +44,7 @@ SEED = 32
 #: Strings that are looked at together; positions inside must fit into POSITION_BITS.
 BLOCK = 1 << 15
 POSITION_BITS = np.uint64(16)
+#: Batches grow, as arrays are read again with every later batch: each leaves a quarter to all before it.
 BATCHES = 2
 #: Runs that a Python worker looks at together before it passes them on.
 RUNS_AT_ONCE = 1 << 19
@@ -297,7 +298,8 @@ def with_repeats(
     family = family or SuffixFamily()
     read = _read(docs, id, text)
     known = read.where("doc is not null")
-    inner = known.approxQuantile("doc", [k / batches for k in range(1, batches)], 0.01) if batches > 1 else []
+    shares = [0.25**k for k in range(batches - 1, 0, -1)]
+    inner = known.approxQuantile("doc", shares, 0.01) if shares else []
     bounds = [None, *sorted({int(b) for b in inner}), None]
     parts = None
     for low, high in zip(bounds, bounds[1:]):
