@@ -176,9 +176,11 @@ def cheapest_edits(conversations: DataFrame) -> DataFrame:
         *_ORDER,
         F.when(body == "", "blank").when(~F.right(body, F.lit(1)).isin(".", "!", "?"), "truncated").alias("fault"),
         F.when(letter.isin(*INITIALS), F.position(letter, F.lit(INITIALS))).otherwise(len(INITIALS) + 1).alias("letter"),
+        F.row_number().over(copies).alias("copy"),
     )
-    known = F.when((F.row_number().over(copies) > 1) & ~F.col("fault").eqNullSafe("blank"), "duplicate").otherwise(F.col("fault"))
-    backward = [F.col("conv_id").desc(), *[F.col(c).desc() for c in _ORDER]]
+    known = F.when((F.col("copy") > 1) & ~F.col("fault").eqNullSafe("blank"), "duplicate").otherwise(F.col("fault"))
+    # Of copies within one turn, the one that isn't a duplicate has to stand first.
+    backward = [F.col(c).desc() for c in ("conv_id", *_ORDER, "copy")]
     rows = rows.withColumn("fault", known).repartition("conv_id").sortWithinPartitions(*backward)
 
     def repair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -91,6 +91,12 @@ def test_repairs_equal_the_best_of_all_edits(spark):
     assert got == {c: expected(rows) for c, rows in (MADE_UP | more).items()}
 
 
+def test_first_of_adjacent_copies_is_kept(spark):
+    said = [(0, "user", "Hello?"), (0, "user", "Hello?"), (1, "assistant", "Hi."), (1, "assistant", "Hi."), (1, "assistant", "Hi.")]
+    got = report(spark, {c: said for c in range(20)})
+    assert {got[c][:7] for c in range(20)} == {(0, 0, 3, 0, 3, 9, "KDKDD")}
+
+
 def test_long_conversations_and_texts(spark):
     long = [(i, "user", f"Question {i}?") for i in range(3001)] + [(4000, "assistant", "word " * 400_000 + ".")]
     got = report(spark, {1: long})[1]
