@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from test_brute_force import host_of, number, parse, whole
 
+from fleetlens.operators import metrics
 from fleetlens.plans import archive_queries, ingested_queries, jobs, quality_queries
 from fleetlens.sources import tables
 from fleetlens.sources.listing import ingested_lines
@@ -172,6 +173,12 @@ def test_metric_statistics(spark, odd, sent, timed):
     close(ingested_queries.top_busy_hosts(spark, odd), expected)
 
 
+def test_correlation_of_equal_values(spark):
+    rows = [("steady", 0.1, float(i)) for i in range(7)] + [("still", 0.7, 0.3)] * 50 + [("moving", float(i), 2.0 * i) for i in range(5)] + [("once", 1.0, 1.0)]
+    found = metrics.correlation(spark.createDataFrame(rows, "host string, x double, y double").repartition(6))
+    close(found, [("steady", 7, None), ("still", 50, None), ("moving", 5, 1.0), ("once", 1, None)])
+
+
 def test_timelines(spark, odd, sent, timed):
     gaps, sessions = [], []
     for (host,), rows in by(timed, "host").items():
