@@ -1,7 +1,7 @@
 """Landing raw lines as typed messages, and merging them into the archive.
 
-Landing parses each line once into a VARIANT and builds the declared message
-schema field by field, so one bad field (a string where a number belongs, an
+Landing parses each line once into a VARIANT, reads all declared fields from it
+at once and types them one by one, so one bad field (a string where a number belongs, an
 object where a list belongs) nulls that field only.  Nothing is inferred.
 """
 
@@ -38,38 +38,47 @@ MOUNT_FIELDS = [
     ("usedPercentage", "double"),
 ]
 
-_TYPED = {"double": J.number_at, "bigint": J.whole_at, "string": J.scalar_text_at}
+# How a field is read from the message, and made into its type.
+_READ = {"double": "string", "bigint": "string", "string": "variant"}
+_TYPED = {"double": J.number_of_text, "bigint": J.whole_of_text, "string": lambda node: J.scalar_text_at(node, ())}
 
 
-def _fields(node: Column, fields: list[tuple[str, str]]) -> list[Column]:
-    return [_TYPED[kind](node, ((name, None),)).alias(name) for name, kind in fields]
+def _type(fields: list[tuple[str, str]], **more: str) -> str:
+    kinds = {name: _READ[kind] for name, kind in fields} | more
+    return f"struct<{','.join(f'`{name}`:{kind}' for name, kind in kinds.items())}>"
 
 
-def _object_or_null(node: Column, fields: list[tuple[str, str]]) -> Column:
-    return F.when(J.is_object(node), F.struct(*_fields(node, fields)))
+_MESSAGE = _type(
+    [("timestamp", "bigint"), ("machineIP", "string")],
+    cpu=_type(CPU_FIELDS, cores=f"array<{_type(CORE_FIELDS)}>"),
+    memory=_type(MEMORY_FIELDS),
+    fileSystems=_type([], fileSystems=f"array<{_type(MOUNT_FIELDS)}>"),
+    users=_type([], logInUsers="array<variant>"),
+)
 
 
-def _list_of(node: Column, element) -> Column:
-    items = F.try_variant_get(node, "$", "array<variant>")
-    return F.transform(items, element)
+def _typed(node: Column, fields: list[tuple[str, str]], *more: Column) -> Column:
+    return F.when(node.isNotNull(), F.struct(*[_TYPED[kind](node[name]).alias(name) for name, kind in fields], *more))
 
 
-def typed_message(msg: Column) -> list[Column]:
-    """Columns of the message schema built from a parsed message."""
-    cpu = J.node_at(msg, (("cpu", None),))
-    memory = J.node_at(msg, (("memory", None),))
-    disks = J.node_at(msg, (("fileSystems", None),))
-    users = J.node_at(msg, (("users", None),))
-    cores = _list_of(J.node_at(cpu, (("cores", None),)), lambda e: _object_or_null(e, CORE_FIELDS))
-    mounts = _list_of(J.node_at(disks, (("fileSystems", None),)), lambda e: _object_or_null(e, MOUNT_FIELDS))
-    names = _list_of(J.node_at(users, (("logInUsers", None),)), lambda e: J.scalar_text_at(e, ()))
+def message_fields(msg: Column) -> Column:
+    """All fields of the message schema, read in one go as texts and JSON nodes; what doesn't fit is null."""
+    return F.try_variant_get(msg, "$", _MESSAGE)
+
+
+def typed_message(read: Column) -> list[Column]:
+    """Columns of the message schema from what :func:`message_fields` read."""
+    cpu, disks, users = read["cpu"], read["fileSystems"], read["users"]
+    cores = F.transform(cpu["cores"], lambda e: _typed(e, CORE_FIELDS))
+    mounts = F.transform(disks["fileSystems"], lambda e: _typed(e, MOUNT_FIELDS))
+    names = F.transform(users["logInUsers"], _TYPED["string"])
     return [
-        J.timestamp_of(msg).alias("timestamp"),
-        J.host_of(msg).alias("machineIP"),
-        F.when(J.is_object(cpu), F.struct(*_fields(cpu, CPU_FIELDS), cores.alias("cores"))).alias("cpu"),
-        _object_or_null(memory, MEMORY_FIELDS).alias("memory"),
-        F.when(J.is_object(disks), F.struct(mounts.alias("fileSystems"))).alias("fileSystems"),
-        F.when(J.is_object(users), F.struct(names.alias("logInUsers"))).alias("users"),
+        J.whole_of_text(read["timestamp"]).alias("timestamp"),
+        J.scalar_text_at(read["machineIP"], ()).alias("machineIP"),
+        _typed(cpu, CPU_FIELDS, cores.alias("cores")).alias("cpu"),
+        _typed(read["memory"], MEMORY_FIELDS).alias("memory"),
+        _typed(disks, [], mounts.alias("fileSystems")).alias("fileSystems"),
+        _typed(users, [], names.alias("logInUsers")).alias("users"),
     ]
 
 
@@ -81,7 +90,10 @@ def landed_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
     usable = F.col("msg").isNotNull()
     outcome = F.when(usable, "message").when(F.col("json_ok"), "not_object").otherwise("not_json")
     text = F.when(~usable, F.col("value")).alias("value")
-    return parsed.select(*keep, outcome.alias("outcome"), text, *typed_message(F.col("msg")))
+    # Behind a generator, the fields are read once, however often the typed columns refer to them.
+    fields = F.inline(F.array(F.struct(message_fields(F.col("msg")).alias("_read"))))
+    read = parsed.select(*keep, outcome.alias("outcome"), text, fields)
+    return read.select(*keep, "outcome", "value", *typed_message(F.col("_read")))
 
 
 def land_messages(lines: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:

@@ -20,7 +20,8 @@ def numbered_lines(batch: DataFrame) -> DataFrame:
     blocks = batch.groupBy(*file, "block_start").agg(F.min("position").alias("_first"), F.count("*").alias("_n"))
     earlier = Window.partitionBy(*file).orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    return batch.join(blocks, [*file, "block_start"]).select(
+    # One small row for each block of a file: sent to the lines, so that these are neither moved nor gathered by file.
+    return batch.join(F.broadcast(blocks), [*file, "block_start"]).select(
         "log_date",
         "value",
         F.col("loaded_at").alias("arrival"),
