@@ -177,6 +177,25 @@ def test_batches_rewrite_only_parts_that_they_change(spark, workdir):
     assert sorted(map(tuple, versioned.read_parts(spark, sink).collect())) == [(0, 1), (1, 1), (4, 1)]
 
 
+def write_small_files(root, count):
+    for i in range(count):
+        write(f"{root}/src/col-a/data-{i}.log.2024-01-01.gz", [msg(1, "a")], "gz")
+
+
+def table_files(folder):
+    return [name for _, _, names in os.walk(folder) for name in names if name.endswith(".parquet")]
+
+
+def test_compressed_files_are_loaded_in_small_tasks(spark, workdir):
+    write_small_files(workdir, 40)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    ingest.ingest_logs(spark, f"{workdir}/src/*", f"{workdir}/lines", f"{workdir}/ck")
+    # Spark counts 4 MB for opening a file, and each task writes one file a day.
+    assert len(table_files(f"{workdir}/lines")) == 10
+    assert ingest.read_ingested(spark, f"{workdir}/lines").count() == 40
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual
+
+
 def test_moving_average_matches_plain_window(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
