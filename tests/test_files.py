@@ -196,6 +196,16 @@ def test_compressed_files_are_loaded_in_small_tasks(spark, workdir):
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual
 
 
+def test_first_batch_writes_one_file_for_each_small_part(spark, workdir):
+    """Batches of a stream come from a session without adaptive execution."""
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.adaptive.enabled", "false")
+    merge = ST._merge_batch(spark, f"{workdir}/sink", ["k"], F.pmod("k", F.lit(4)).cast("int"))
+    merge(plain.range(0, 1000, 1, 8).selectExpr("id k", "id n"), 0)
+    assert len(table_files(f"{workdir}/sink")) == 4
+    assert versioned.read_parts(spark, f"{workdir}/sink").count() == 1000
+
+
 def test_moving_average_matches_plain_window(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
