@@ -206,6 +206,15 @@ def test_first_batch_writes_one_file_for_each_small_part(spark, workdir):
     assert versioned.read_parts(spark, f"{workdir}/sink").count() == 1000
 
 
+def test_streams_read_new_lines_in_small_tasks(spark, workdir):
+    write_small_files(workdir, 160)
+    ingest.ingest_logs(spark, f"{workdir}/src/*", f"{workdir}/lines", f"{workdir}/ck")
+    lines = ST.line_stream(spark, f"{workdir}/lines").select(F.spark_partition_id().alias("task"))
+    counts = lines.groupBy("task").agg(F.count(F.lit(1)).alias("n"))
+    ST.run_upsert_stream(spark, counts, ["task"], f"{workdir}/sink-ck", f"{workdir}/sink")
+    assert [r["n"] for r in versioned.read_parts(spark, f"{workdir}/sink").collect()] == [16] * 10
+
+
 def test_moving_average_matches_plain_window(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
