@@ -5,6 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from line_tables import lines_df
+from fleetlens.functions import json as J
 from fleetlens.operators import messages as M
 from fleetlens.operators import quality as Q
 from fleetlens.operators import stats as S
@@ -157,3 +158,20 @@ def test_message_is_taken_out_of_its_line_once(spark, data_dir):
     for rows in (log_queries.parse_lenient(spark, tables), ingested_queries.daily_host_counts(spark, tables), ordered):
         plan = rows._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("parseJson") == 1 and plan.count("$[0]") == 1
+
+
+def test_usable_lines_are_those_with_a_host(spark):
+    """Values made up for the test, correct and broken ones, in every place of a line."""
+    values = ['"a"', "7", "1.0", "true", "null", "{}", "[1]", '{"b":NaN}', '{"b":1', "NaN", "'a'", "01", '"a', '"a\tb"', '"\\q"', '"\\u12"', ""]
+    shapes = [
+        '{"machineIP":%s}', '{"machineIP":"a","machineIP":%s}', '{"machineIP":%s,"machineIP":"a"}',
+        '{"machineIP":"a","x":%s}', '{"x":{"machineIP":%s}}', '{"machineIP":"a"}%s', '%s{"machineIP":"a"}',
+        '{"machineIP":"a"},%s', '[{"machineIP":%s}]', '{"machine\\u0049P":%s}', '{"machineip":%s}', "%s",
+    ]
+    rows = J.with_usable(J.with_messages(lines_df(spark, [shape % value for shape in shapes for value in values])))
+    has_host = F.col("msg").isNotNull() & J.host_of("msg").isNotNull()
+    found = rows.select("value", "usable", F.coalesce(has_host, F.lit(False)).alias("has_host")).collect()
+    assert [r["value"] for r in found if r["usable"] != r["has_host"]] == []
+    assert 20 < sum(r["usable"] for r in found) < len(found) - 20
+    # A field that is read twice, once with a cut-off escape, doesn't make its line usable.
+    assert not any(r["usable"] for r in found if "\\u12" in r["value"])
